@@ -10,15 +10,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewater.sources.text import _require_path
 
-# Standard CSV: fields are quoted with double quotes, and a quote inside a field is doubled.
-CSV_OPTIONS = {"quote": '"', "escape": '"'}
+# Standard CSV: fields are quoted with double quotes, a quote inside a field is doubled,
+# and text keeps its leading and trailing spaces.
+CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
 
 # Column that receives the raw text of a record that does not fit the declared schema.
 CORRUPT_COLUMN = "_corrupt_record"
 
 
 def _reader(spark: SparkSession):
-    return spark.read.options(**CSV_OPTIONS)
+    # Sub-folders are read too, and their names never become partition columns.
+    return spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
 
 
 def scan_csv_raw(spark: SparkSession, path: str) -> DataFrame:
