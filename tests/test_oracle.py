@@ -1,0 +1,57 @@
+"""Every table-reading job against its reference SQL, run by DuckDB on the same tables."""
+
+import decimal
+import os
+
+import duckdb
+import pytest
+
+from tidewater.plans import numbers, organisations, people, school, text, workforce
+
+MODULES = [numbers, organisations, people, school, text, workforce]
+SCALES = ["sf0.001", "odd"]
+
+
+def _cases():
+    for module in MODULES:
+        for name in dir(module):
+            if name.endswith("_SQL") and not name.startswith("_"):
+                job = name[:-4].lower()
+                if hasattr(module, job):
+                    yield pytest.param(getattr(module, job), getattr(module, name), id=job)
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return round(value, 6)
+    if isinstance(value, decimal.Decimal):
+        return int(value)
+    if isinstance(value, dict):
+        return tuple(_norm(v) for v in value.values())
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    return value
+
+
+def _sorted(rows):
+    return sorted((_norm(tuple(r)) for r in rows), key=lambda r: tuple((v is None, str(v)) for v in r))
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def tables(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    con = duckdb.connect()
+    for file in os.listdir(folder):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file[:-8]} AS SELECT * FROM read_parquet('{folder}/{file}')")
+    yield folder, con
+    con.close()
+
+
+@pytest.mark.parametrize("job,sql", list(_cases()))
+def test_job_matches_reference_sql(spark, tables, job, sql):
+    folder, con = tables
+    if job.__name__ == "vocabulary_size":
+        pytest.skip("reads files, covered by the file tests")
+    got = [tuple(r) for r in job(spark, folder).collect()]
+    assert _sorted(got) == _sorted(con.sql(sql).fetchall())
