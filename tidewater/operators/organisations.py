@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.web import email_domain, swap_email_domain, website_domain
 from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from tidewater.operators.ranking import competition_rank, top_k
+from tidewater.operators.ranking import rank_lookup, top_k
 
 STAFF_COLUMNS = ["person_id", "org_id", "first_name", "last_name", "email", "birth_date", "job_title",
                  "org_name", "website", "industry"]
@@ -135,23 +135,28 @@ def combined_job_ranking(staff_rows: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` jobs by the sum of their ranks on people, organisations and industries.
 
     Every job is ranked on each measure (ties share a rank), not only the top lists, so no
-    candidate is lost. Output ``(position, job_title, people, organisations, industries, rank_sum)``.
+    candidate is lost. The measures are unpivoted to ``(job_title, measure, value)``, one
+    histogram per measure gives the ranks, and a single join and aggregation add them up.
+    Output ``(position, job_title, people, organisations, industries, rank_sum)``.
     """
-    ranked = job_measures(staff_rows)
-    for measure in ("people", "organisations", "industries"):
-        ranked = competition_rank(ranked, measure, f"{measure}_rank")
-    ranked = ranked.withColumn(
-        "rank_sum", F.col("people_rank") + F.col("organisations_rank") + F.col("industries_rank"))
-    return top_k(ranked, "rank_sum", "job_title", k, rank_col="position", largest=False,
-                 extra=["people", "organisations", "industries"])
-
-
-def approx_job_headcounts(staff_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``(job_title, approx_people)``: HyperLogLog++ estimates of distinct people per job.
-
-    Sketches merge across tasks, so people are never shuffled individually; with the
-    default ``rsd`` one standard error is 1%.
+    names = ["people", "organisations", "industries"]
+    long = job_measures(staff_rows).unpivot("job_title", names, "measure", "value")
+    ranks = rank_lookup(long, "value", "rank", by="measure")
+    scored = (long.join(ranks, ["measure", "value"])
+              .groupBy("job_title")
+              .agg(F.sum("rank").cast("bigint").alias("rank_sum"),
+                   *[F.max(F.when(F.col("measure") == m, F.col("value"))).alias(m) for m in names]))
+    return top_k(scored, "rank_sum", "job_title", k, rank_col="position", largest=False, extra=names)
+
+
+def approx_job_headcounts(staff_rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """``(job_title, approx_people)``: HyperLogLog sketch estimates of distinct people per job.
+
+    Sketches are built within each task and merged after the shuffle, so people are never
+    shuffled one by one. A sketch stays a short exact list while a job has few people; with
+    ``lg_config_k=14`` one relative standard error is about 0.8% for large counts.
     """
     return (staff_rows.where(F.col("job_title").isNotNull())
             .groupBy("job_title")
-            .agg(F.approx_count_distinct("person_id", rsd).cast("bigint").alias("approx_people")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_config_k))
+                 .cast("bigint").alias("approx_people")))

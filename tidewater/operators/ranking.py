@@ -21,16 +21,26 @@ def top_k(df: DataFrame, measure: str, key: str, k: int, rank_col: str = "rank",
                        F.col(key), *[F.col(c) for c in (extra or [])], F.col(measure))
 
 
+def rank_lookup(df: DataFrame, measure: str, rank_col: str, by: str | None = None) -> DataFrame:
+    """``([by,] measure, rank_col)``: for each distinct value, 1 plus the rows with a larger value.
+
+    Rather than ordering every row in one task, the distinct measure values are counted
+    (a table no longer than the number of distinct values, which for a count is at most
+    about the square root of twice its total) and ranked by a running sum over that
+    histogram, separately for each value of ``by``.
+    """
+    keys = ([by] if by else []) + [measure]
+    histogram = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    window = Window.partitionBy(by) if by else Window
+    above = window.orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
+    return histogram.select(
+        *[F.col(k) for k in keys],
+        (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("bigint").alias(rank_col))
+
+
 def competition_rank(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
     """Append ``rank_col``: 1 plus the number of rows with a strictly larger ``measure``.
 
-    Ties share a rank. Rather than ordering every row in one task, the distinct measure
-    values are counted (a table no longer than the number of distinct values), ranked by a
-    running sum over that histogram, and joined back on the value.
+    Ties share a rank; the ranks come from ``rank_lookup`` joined back on the value.
     """
-    histogram = df.groupBy(measure).agg(F.count(F.lit(1)).alias("_rows"))
-    above = Window.orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = histogram.select(
-        F.col(measure),
-        (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("bigint").alias(rank_col))
-    return df.join(ranks, measure)
+    return df.join(rank_lookup(df, measure, rank_col), measure)

@@ -80,14 +80,14 @@ def clean_vocabulary_size(lines: DataFrame, value: str = "value") -> DataFrame:
     return cleaned_words(lines, value).agg(F.count_distinct("word").cast("bigint").alias("words"))
 
 
-def approx_vocabulary_size(lines: DataFrame, value: str = "value", rsd: float = 0.01) -> DataFrame:
-    """One row, ``approx_words``: a HyperLogLog++ estimate of the distinct cleaned words.
+def approx_vocabulary_size(lines: DataFrame, value: str = "value", lg_config_k: int = 14) -> DataFrame:
+    """One row, ``approx_words``: a HyperLogLog sketch estimate of the distinct cleaned words.
 
-    The sketch is merged across tasks, so no shuffle carries the words themselves; with the
-    default ``rsd`` one standard error is 1%.
+    Each task builds a sketch and only the sketches are merged, so no shuffle carries the
+    words themselves; with ``lg_config_k=14`` one relative standard error is about 0.8%.
     """
     return cleaned_words(lines, value).agg(
-        F.approx_count_distinct("word", rsd).cast("bigint").alias("approx_words"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("bigint").alias("approx_words"))
 
 
 def approx_frequent_words(lines: DataFrame, value: str = "value", support: float = 0.001) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import words
+from tidewater.operators.partitioning import spread
 from tidewater.session import fresh_dir
 from tidewater.sources.sinks import save_table
 from tidewater.sources.text import scan_text
@@ -12,7 +13,8 @@ from tidewater.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines").select(*(columns or ("value",)))
+    # Tokenising is the costly step: make sure it runs on every core.
+    return spread(read_table(spark, data_dir, "text_lines").select(*(columns or ("value",))))
 
 
 def count_distinct_words(spark: SparkSession, path: str) -> DataFrame:
@@ -21,7 +23,7 @@ def count_distinct_words(spark: SparkSession, path: str) -> DataFrame:
     Lines end at line feeds only, so a carriage return before one stays in the line, as it
     does in the stored table. Returns one row, ``vocabulary_size``.
     """
-    return words.vocabulary_size(scan_text(spark, path, line_sep="\n"))
+    return words.vocabulary_size(spread(scan_text(spark, path, line_sep="\n")))
 
 
 def vocabulary_size_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
