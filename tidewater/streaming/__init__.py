@@ -7,12 +7,12 @@ publish a complete snapshot after every micro-batch.
 """
 
 from tidewater.streaming.jobs import (fav_number_counts, fav_records_feed, fav_stream_fan_out,
-                                      stream_word_counts, text_lines_feed)
+                                      running_count, stream_word_counts, text_lines_feed)
 from tidewater.streaming.sinks import latest_snapshot, stream_append, stream_snapshot
 from tidewater.streaming.sources import stream_json_files, stream_lines
 
 __all__ = [
-    "fav_number_counts", "fav_records_feed", "fav_stream_fan_out", "stream_word_counts",
+    "fav_number_counts", "fav_records_feed", "fav_stream_fan_out", "running_count", "stream_word_counts",
     "text_lines_feed", "latest_snapshot", "stream_append", "stream_snapshot",
     "stream_json_files", "stream_lines",
 ]

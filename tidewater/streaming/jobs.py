@@ -8,7 +8,7 @@ the files that arrived since, without reading any file twice. Pass
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,16 @@ from tidewater.streaming.sinks import stream_append, stream_snapshot
 from tidewater.streaming.sources import stream_json_files, stream_lines
 
 
+def running_count(stream: DataFrame, key: str) -> DataFrame:
+    """Running number of rows per ``key`` value since the stream began; null is one group.
+
+    Rows are counted within each task before the state update, so a very common key adds
+    one row per task to the shuffle. Without event time no row is ever late and the state
+    keeps one row per distinct key.
+    """
+    return stream.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+
+
 def fav_records_feed(spark: SparkSession, source: str, sink: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append every favourite-number record of the arriving JSON files to ``sink``."""
@@ -26,13 +36,8 @@ def fav_records_feed(spark: SparkSession, source: str, sink: str, checkpoint: st
 
 def fav_number_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Running count of records per ``favNumber`` (null is one group), published after each batch.
-
-    Counts are aggregated within each task before the state update, so a very common
-    number adds one row per task to the shuffle.
-    """
-    counts = (stream_json_files(spark, source, FAV_RECORD).groupBy("favNumber")
-              .agg(F.count(F.lit(1)).alias("count")))
+    """Running count of records per ``favNumber`` (null is one group), published after each batch."""
+    counts = running_count(stream_json_files(spark, source, FAV_RECORD), "favNumber")
     return stream_snapshot(counts, table, checkpoint, trigger)
 
 
@@ -61,5 +66,4 @@ def stream_word_counts(spark: SparkSession, source: str, table: str, checkpoint:
     Lines are split on single spaces with the same rule as the batch word counts.
     """
     tokens = stream_lines(spark, source).select(F.explode(space_split(F.col("value"))).alias("value"))
-    counts = tokens.groupBy("value").agg(F.count(F.lit(1)).alias("count"))
-    return stream_snapshot(counts, table, checkpoint, trigger)
+    return stream_snapshot(running_count(tokens, "value"), table, checkpoint, trigger)
