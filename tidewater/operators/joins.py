@@ -28,9 +28,10 @@ _NESTED_LOOP_REFUSED = {"left", "left_outer", "leftouter", "right", "right_outer
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    Meant for stored dimension tables: counting a Parquet scan reads only the file footers,
+    and any count is aggregated within each task, so no single task gathers rows.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def broadcast_when_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
