@@ -85,3 +85,11 @@ def test_competition_rank_shares_ties(spark):
 def test_email_domains_fold_case(spark):
     people = spark.createDataFrame([("a@EXAMPLE.org",), ("b@example.org",), ("c",), (None,)], "email string")
     assert rows(orgs.email_domains(people)) == [("example.org",)]
+
+
+def test_rankings_do_not_depend_on_partitioning(world):
+    staff = orgs.staff(*world)
+    for parts in (1, 3, 7):
+        spread = staff.repartition(parts)
+        assert rows(orgs.top_jobs_by_people(spread)) == rows(orgs.top_jobs_by_people(staff))
+        assert rows(orgs.combined_job_ranking(spread)) == rows(orgs.combined_job_ranking(staff))

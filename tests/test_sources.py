@@ -71,3 +71,18 @@ def test_workforce_load_reads_by_header(spark, tmp_path):
     ages = spark.read.parquet(str(tmp_path / "out" / "employee_ages"))
     assert ages.dtypes == [("employeeId", "bigint"), ("employeeName", "string"), ("age", "int")]
     assert sorted(rows(ages)) == [(1, "Ann", 34), (2, None, None)]
+
+
+def test_spread_only_splits_small_inputs(spark):
+    from tidewater.operators.partitioning import spread
+    one = spark.range(100).coalesce(1)
+    assert spread(one, 4).rdd.getNumPartitions() == 4
+    many = spark.range(100).repartition(6)
+    assert spread(many, 4) is many
+
+
+def test_shared_dir_comes_from_the_session(spark):
+    from tidewater.session import fresh_dir, shared_dir
+    base = shared_dir(spark)
+    assert base == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
+    assert fresh_dir(spark, "x") != fresh_dir(spark, "x")

@@ -1,3 +1,5 @@
+import re
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -113,3 +115,27 @@ def test_approximations_stay_within_bounds(spark):
     assert exact == 3001 and abs(approx - exact) <= 0.05 * exact
     frequent = dict(rows(words.approx_frequent_words(df)))
     assert frequent == {"hot": 200}
+
+
+def python_clean_words(line: str) -> list[str]:
+    """Model of the cleaning rule with Python's Unicode categories."""
+    import unicodedata
+    keep = "".join(c for c in line if unicodedata.category(c)[0] == "L" or unicodedata.category(c) in ("Nd", "No")
+                   or c in " \t\n\r\x0b\f")
+    return [w for w in re.split("[ \t\n\r\x0b\f]+", keep.lower()) if w]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet="aZé́'’-.,!? \t1²Ⅻ ß", max_size=12), min_size=1, max_size=15))
+def test_clean_words_match_python_model(spark, lines):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
+    got = [r.w for r in df.select("i", clean_words(F.col("value")).alias("w")).orderBy("i").collect()]
+    assert got == [python_clean_words(v) for v in lines]
+
+
+def test_top_words_do_not_depend_on_partitioning(spark):
+    lines = [f"w{i % 7} w{i % 3} x" for i in range(60)]
+    df = spark.createDataFrame([(v,) for v in lines], "value string")
+    first = rows(words.top_words(words.word_count_clean(df), 5))
+    for parts in (1, 4, 9):
+        assert rows(words.top_words(words.word_count_clean(df.repartition(parts)), 5)) == first

@@ -6,6 +6,9 @@ DataFrames over the saved files, so later steps start from storage rather than r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,26 @@ from tidewater.sources.json import scan_json_multiline
 from tidewater.sources.sinks import save_table
 
 
+# Independent saves run as concurrent Spark jobs, so small jobs share the cluster's cores.
+SAVE_THREADS = 4
+
+
+def save_all(jobs: dict[str, Callable[[], DataFrame]], threads: int = SAVE_THREADS) -> dict[str, DataFrame]:
+    """Run independent save jobs concurrently and return their saved tables by name."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
+def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
+    counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label), "rows")
+              for name, df in tables.items()]
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def _save_split(load: TypedLoad, table: str, quarantine: str) -> DataFrame:
     # Both outputs come from one parse of the CSV: the parsed rows are kept (memory, then
     # disk) for the second write, and recomputed from the files if an executor is lost.
@@ -59,17 +82,13 @@ def load_workforce_csv(spark: SparkSession, paths: dict[str, str], out: str) ->
     employee_ages) to CSV locations. Each table is saved to ``out/<name>``; the result has
     one row per table: ``(table_name, rows)``, the data records read.
     """
-    counts = []
-    for name, path in paths.items():
-        raw = scan_csv_header(spark, path)
-        raw = raw.withColumnsRenamed(schemas.WORKFORCE_RENAMES.get(name, {}))
+    def load(name: str, path: str) -> DataFrame:
+        raw = scan_csv_header(spark, path).withColumnsRenamed(schemas.WORKFORCE_RENAMES.get(name, {}))
         typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.WORKFORCE_TYPES[name].items()])
-        saved = save_table(typed, f"{out}/{name}")
-        counts.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+        return save_table(typed, f"{out}/{name}")
+
+    saved = save_all({name: (lambda n=name, p=path: load(n, p)) for name, path in paths.items()})
+    return _row_counts(saved, "table_name")
 
 
 def load_school_classes(spark: SparkSession, path: str, out: str) -> DataFrame:
@@ -103,11 +122,5 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
         "most_diverse_industry": orgs.most_diverse_industry(staff),
         "combined_job_ranking": orgs.combined_job_ranking(staff),
     }
-    summary = [staff.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("staff").alias("result"), "rows")]
-    for name, df in results.items():
-        saved = save_table(df, f"{out}/{name}")
-        summary.append(saved.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("result"), "rows"))
-    report = summary[0]
-    for part in summary[1:]:
-        report = report.unionByName(part)
-    return report
+    saved = save_all({name: (lambda n=name, df=df: save_table(df, f"{out}/{n}")) for name, df in results.items()})
+    return _row_counts({"staff": staff, **saved}, "result")

@@ -38,13 +38,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster, taken from ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local session) a fresh temporary folder is made and
-    registered, so checkpoints and job outputs still have a home.
+    A local session without the setting gets a fresh temporary folder, registered as its
+    checkpoint folder. On a cluster the setting is required: a folder on one machine is not
+    reachable by the executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="tidewater-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
