@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import broadcast_when_small, confirm_strategy, hinted_join
+from tidewater.session import shared_dir
 
 # Join strategies compared by ``hinted_joins``.
 JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
@@ -111,6 +112,8 @@ def hinted_joins(employees: DataFrame, departments: DataFrame, checkpoint: bool
     Each hinted join is run (checkpointed to the shared folder) and its executed plan is
     checked for the requested operator before the rows are returned.
     """
+    if checkpoint:
+        shared_dir(employees.sparkSession)
     results = []
     for strategy in strategies:
         joined = hinted_employees_with_department(employees, departments, strategy)
