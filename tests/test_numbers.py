@@ -43,3 +43,9 @@ def test_native_square_has_no_python_step(spark):
     plan = physical_plan(numbers.sum_values(values(spark, 1), "value"))
     assert "EvalPython" not in plan
     assert "ArrowEvalPython" in physical_plan(numbers.squared_values(values(spark, 1), "value"))
+
+
+def test_square_operators_append_columns(spark):
+    df = numbers.square_with_udf(numbers.square_native(values(spark, 3, None), "value"), "value")
+    assert df.columns == ["value", "value_squared_with_function", "value_squared_with_udf"]
+    assert sorted(rows(df), key=str) == sorted([(3, 9, 9), (None, None, None)], key=str)

@@ -5,7 +5,8 @@ from pyspark.sql import types as T
 from tests.conftest import rows
 from tidewater import schemas
 from tidewater.plans import loads
-from tidewater.sources import csv_record_count, from_values, scan_csv_raw, scan_json_multiline, scan_text
+from tidewater.sources import (csv_record_count, from_values, scan_csv_raw, scan_csv_typed, scan_json_multiline,
+                               scan_text)
 
 
 def test_text_lines_keep_blank_lines_and_drop_terminators(spark, tmp_path):
@@ -86,3 +87,11 @@ def test_shared_dir_comes_from_the_session(spark):
     base = shared_dir(spark)
     assert base == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     assert fresh_dir(spark, "x") != fresh_dir(spark, "x")
+
+
+def test_typed_scan_by_table_name(spark, tmp_path):
+    import pytest
+    (tmp_path / "links.csv").write_text("person_id,org_id\n1,A1\nx,B2\n3,\n")
+    assert rows(scan_csv_typed(spark, str(tmp_path / "links.csv"), "memberships")) == [(1, "A1"), (None, "B2"), (3, None)]
+    with pytest.raises(ValueError):
+        scan_csv_typed(spark, str(tmp_path / "links.csv"), "unknown")

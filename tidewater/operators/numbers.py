@@ -13,6 +13,16 @@ def increment(df: DataFrame, col: str, out: str = "value_plus_one") -> DataFrame
     return df.withColumn(out, plus_one(F.col(col)))
 
 
+def square_native(df: DataFrame, col: str, out: str = "value_squared_with_function") -> DataFrame:
+    """Append ``out = col * col`` computed by a native 64-bit expression."""
+    return df.withColumn(out, square(F.col(col)))
+
+
+def square_with_udf(df: DataFrame, col: str, out: str = "value_squared_with_udf") -> DataFrame:
+    """Append ``out = col * col`` computed by a row-wise Python function."""
+    return df.withColumn(out, square_udf(F.col(col)))
+
+
 def incremented_values(df: DataFrame, col: str) -> DataFrame:
     """``(value, value_plus_one)`` for every row; null stays null."""
     return df.select(F.col(col).alias("value"), plus_one(F.col(col)).alias("value_plus_one"))

@@ -52,6 +52,20 @@ def csv_record_count(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv_raw(spark, path).agg(F.count(F.lit(1)).alias("records"))
 
 
+def scan_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one of the known exports (``people``, ``organisations``, ``memberships``) typed.
+
+    Columns are typed by position with the table's declared schema; fields that do not parse
+    read as null. Use ``load_typed_csv`` to keep such records apart instead.
+    """
+    from tidewater import schemas
+    declared = {"people": schemas.PEOPLE_CSV, "organisations": schemas.ORGANISATIONS_CSV,
+                "memberships": schemas.MEMBERSHIPS_CSV}
+    if table not in declared:
+        raise ValueError(f"no declared schema for {table!r}; known: {sorted(declared)}")
+    return scan_csv_schema(spark, path, declared[table])
+
+
 @dataclass
 class TypedLoad:
     """A CSV read with a declared schema, split into typed rows and rejected records."""
