@@ -49,3 +49,15 @@ def test_stream_word_counts_equal_batch_counts(spark, tmp_path):
     sink, feed_cp = str(tmp_path / "line_sink"), str(tmp_path / "line_cp")
     jobs.text_lines_feed(spark, str(source), sink, feed_cp).awaitTermination()
     assert sorted(rows(spark.read.parquet(sink))) == sorted(rows(lines))
+
+
+def test_small_batches_give_the_same_counts(spark, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    for i in range(5):
+        _write_json(source, f"f{i}.json", [{"id": i, "favNumber": i % 2, "name": "n"}] * (i + 1))
+    table, checkpoint = str(tmp_path / "counts"), str(tmp_path / "cp")
+    query = jobs.fav_number_counts(spark, str(source), table, checkpoint, max_files=2)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 3
+    assert sorted(rows(latest_snapshot(spark, table))) == [(0, 9), (1, 6)]

@@ -43,16 +43,20 @@ def broadcast_when_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
-def hinted_join(left: DataFrame, right: DataFrame, on, how: str, strategy: str) -> DataFrame:
+def hinted_join(left: DataFrame, right: DataFrame, on, how: str, strategy: str,
+                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``left.join(right, on, how)`` with ``strategy`` requested on the right side.
 
     A nested-loop request on an outer, semi or anti join is refused with ``ValueError``,
-    because Spark would ignore the hint and run another strategy.
+    because Spark would ignore the hint and run another strategy. A broadcast request is
+    refused when the right side has more than ``max_broadcast_rows`` rows.
     """
     if strategy not in STRATEGY_OPERATORS:
         raise ValueError(f"unknown join strategy {strategy!r}")
     if strategy == "shuffle_replicate_nl" and how.lower() in _NESTED_LOOP_REFUSED:
         raise ValueError(f"a nested-loop join cannot serve a {how} join")
+    if strategy == "broadcast" and not fits_broadcast(right, max_broadcast_rows):
+        raise ValueError(f"the right side has more than {max_broadcast_rows} rows; not broadcasting it")
     return left.join(right.hint(strategy), on, how)
 
 

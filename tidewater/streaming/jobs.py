@@ -3,7 +3,8 @@
 Each job returns its running query (or queries). With the default trigger a job processes
 whatever has arrived and stops; started again with the same checkpoint it carries on with
 the files that arrived since, without reading any file twice. Pass
-``trigger={"processingTime": "1 minute"}`` to keep a job running.
+``trigger={"processingTime": "1 minute"}`` to keep a job running, and ``max_files`` to bound
+how many new files one micro-batch takes on when a backlog has built up.
 """
 
 from __future__ import annotations
@@ -29,41 +30,43 @@ def running_count(stream: DataFrame, key: str) -> DataFrame:
 
 
 def fav_records_feed(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                     trigger: dict | None = None) -> StreamingQuery:
+                     trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Append every favourite-number record of the arriving JSON files to ``sink``."""
-    return stream_append(stream_json_files(spark, source, FAV_RECORD), sink, checkpoint, trigger)
+    records = stream_json_files(spark, source, FAV_RECORD, max_files)
+    return stream_append(records, sink, checkpoint, trigger)
 
 
 def fav_number_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Running count of records per ``favNumber`` (null is one group), published after each batch."""
-    counts = running_count(stream_json_files(spark, source, FAV_RECORD), "favNumber")
+    counts = running_count(stream_json_files(spark, source, FAV_RECORD, max_files), "favNumber")
     return stream_snapshot(counts, table, checkpoint, trigger)
 
 
 def fav_stream_fan_out(spark: SparkSession, source: str, sink: str, table: str, feed_checkpoint: str,
-                       counts_checkpoint: str, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                       counts_checkpoint: str, trigger: dict | None = None,
+                       max_files: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Run the record feed and the running counts side by side over one folder.
 
     The two queries keep separate checkpoints, so either can be stopped and restarted on
     its own.
     """
-    feed = fav_records_feed(spark, source, sink, feed_checkpoint, trigger)
-    counts = fav_number_counts(spark, source, table, counts_checkpoint, trigger)
+    feed = fav_records_feed(spark, source, sink, feed_checkpoint, trigger, max_files)
+    counts = fav_number_counts(spark, source, table, counts_checkpoint, trigger, max_files)
     return feed, counts
 
 
 def text_lines_feed(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Append every line of the arriving text files to ``sink`` as ``value``."""
-    return stream_append(stream_lines(spark, source), sink, checkpoint, trigger)
+    return stream_append(stream_lines(spark, source, max_files), sink, checkpoint, trigger)
 
 
 def stream_word_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Running, case-sensitive counts of raw tokens of the arriving lines, as ``(value, count)``.
 
     Lines are split on single spaces with the same rule as the batch word counts.
     """
-    tokens = stream_lines(spark, source).select(F.explode(space_split(F.col("value"))).alias("value"))
+    tokens = stream_lines(spark, source, max_files).select(F.explode(space_split(F.col("value"))).alias("value"))
     return stream_snapshot(running_count(tokens, "value"), table, checkpoint, trigger)
