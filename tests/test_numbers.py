@@ -8,7 +8,7 @@ def values(spark, *vs):
     return spark.createDataFrame([(v,) for v in vs], "value int")
 
 
-def test_reference_examples(spark):
+def test_small_examples(spark):
     df = values(spark, 1, 2, 3, 4, 5)
     assert rows(numbers.sum_incremented(df, "value")) == [(20,)]
     assert rows(numbers.sum_values(df, "value")) == [(15,)]

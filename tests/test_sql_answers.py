@@ -1,4 +1,4 @@
-"""Every table-reading job against its reference SQL, run by DuckDB on the same tables."""
+"""Every table-reading job against the SQL statement of its answer, run by DuckDB on the same tables."""
 
 import decimal
 import os
@@ -49,7 +49,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", list(_cases()))
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_its_sql(spark, tables, job, sql):
     folder, con = tables
     if job.__name__ == "vocabulary_size":
         pytest.skip("reads files, covered by the file tests")

@@ -7,7 +7,7 @@ from tidewater.operators.joins import hinted_join, physical_plan
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    # Small workforce in the shape of the classic exercise: null and unknown departments,
+    # Made-up small workforce: null and unknown departments,
     # missing names, a department without staff and one whose staff have no salary.
     employees = spark.createDataFrame(
         [(1, "Ann", 10), (2, "Bob", 10), (3, "Cid", 20), (4, "Dee", None), (5, None, 20),

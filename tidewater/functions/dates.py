@@ -14,7 +14,7 @@ def age_on(birth_date: Column, as_of: datetime.date) -> Column:
 
     The difference in years, less one when the birthday in ``as_of``'s year is still to come.
     A 29 February birthday falls on 1 March in other years. Null birth dates give null.
-    The reference date is a literal, so its parts fold to constants.
+    The as-of date is a literal, so its parts fold to constants.
     """
     as_of_md = as_of.month * 100 + as_of.day
     birth_md = F.month(birth_date) * 100 + F.dayofmonth(birth_date)

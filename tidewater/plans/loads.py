@@ -98,7 +98,7 @@ def load_school_classes(spark: SparkSession, path: str, out: str) -> DataFrame:
 
 def people_organisations_report(spark: SparkSession, people_path: str, organisations_path: str,
                                 memberships_path: str, out: str) -> DataFrame:
-    """The whole people-and-organisations exercise, end to end, every result saved under ``out``.
+    """The whole people-and-organisations analysis, end to end, every result saved under ``out``.
 
     Loads the three CSV exports, saves ``staff`` once and answers every later question from
     the saved table: repaired emails, headcounts and their statuses, the job rankings and the
