@@ -16,14 +16,15 @@ JUNK_PATTERN = r"[^\p{L}\p{Nd}\p{No} \t\n\r\x0B\f]"
 WHITESPACE_RUN = r"[ \t\n\r\x0B\f]+"
 
 
-def space_split(value: Column) -> Column:
+def space_split(value: Column, trimmed: Column | None = None) -> Column:
     """Split on every single space, dropping trailing empty pieces.
 
     This is the classic ``String.split(" ")`` rule: an empty string gives one empty token,
     a string of spaces gives none, a leading or doubled space gives an empty token and
     trailing spaces give nothing. Tabs and carriage returns stay inside tokens.
+    ``trimmed`` may pass ``rtrim(value)`` already computed in an earlier projection.
     """
-    trimmed = F.rtrim(value)
+    trimmed = F.rtrim(value) if trimmed is None else trimmed
     return (F.when(value == "", F.array(F.lit("")))
             .when(trimmed == "", F.array().cast("array<string>"))
             .otherwise(F.split(trimmed, " ")))

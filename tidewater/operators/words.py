@@ -15,15 +15,26 @@ from tidewater.functions.text import clean_words, space_split, strip_marks_lower
 from tidewater.operators.ranking import top_k
 
 
+def _split_lines(lines: DataFrame, value: Column, keep: list[str]) -> DataFrame:
+    # The line and its right-trimmed form are projected once, so the split expression
+    # does not recompute them for each of its branches.
+    return lines.select(*[F.col(c) for c in keep], value.alias("_line")).withColumn("_trimmed", F.rtrim("_line"))
+
+
+def _tokens() -> Column:
+    return space_split(F.col("_line"), F.col("_trimmed"))
+
+
 def tokenize(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """One ``word`` row per raw token of every line, split on single spaces."""
-    keep_cols = [F.col(c) for c in (keep or [])]
-    return lines.select(*keep_cols, F.explode(space_split(F.col(value))).alias("word"))
+    keep = keep or []
+    return _split_lines(lines, F.col(value), keep).select(*keep, F.explode(_tokens()).alias("word"))
 
 
 def line_tokens(lines: DataFrame, line_id: str = "line_id", value: str = "value") -> DataFrame:
     """``(line_id, pos, word)`` for every raw token, ``pos`` counted from 1."""
-    return (lines.select(F.col(line_id), F.posexplode(space_split(F.col(value))).alias("pos0", "word"))
+    return (_split_lines(lines, F.col(value), [line_id])
+            .select(F.col(line_id), F.posexplode(_tokens()).alias("pos0", "word"))
             .select(F.col(line_id), (F.col("pos0") + 1).cast("int").alias("pos"), "word"))
 
 
@@ -32,10 +43,6 @@ def normalize_lines(lines: DataFrame, line_id: str = "line_id", value: str = "va
     return lines.select(F.col(line_id), strip_marks_lower(F.col(value)).alias(value))
 
 
-def _vocabulary_tokens(value: Column) -> Column:
-    return space_split(strip_marks_lower(value))
-
-
 def _counts(words: DataFrame) -> DataFrame:
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
@@ -61,7 +68,7 @@ def vocabulary_size(lines: DataFrame, value: str = "value") -> DataFrame:
 
     Tokens are split on single spaces, so the empty token counts when a line yields it.
     """
-    tokens = lines.select(F.explode(_vocabulary_tokens(F.col(value))).alias("word"))
+    tokens = _split_lines(lines, strip_marks_lower(F.col(value)), []).select(F.explode(_tokens()).alias("word"))
     return tokens.agg(F.count_distinct("word").cast("bigint").alias("vocabulary_size"))
 
 
@@ -71,7 +78,8 @@ def vocabulary_size_per_file(lines: DataFrame, file_name: str = "file_name", val
     Distinct ``(file, word)`` pairs are found first, spread by word, so one very large file
     does not land in a single task.
     """
-    tokens = lines.select(F.col(file_name), F.explode_outer(_vocabulary_tokens(F.col(value))).alias("word"))
+    tokens = (_split_lines(lines, strip_marks_lower(F.col(value)), [file_name])
+              .select(F.col(file_name), F.explode_outer(_tokens()).alias("word")))
     return tokens.groupBy(file_name).agg(F.count_distinct("word").cast("bigint").alias("vocabulary_size"))
 
 
