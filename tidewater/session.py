@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here is tuned for: adaptive execution re-plans joins and partition counts
-# from runtime sizes, splits skewed join partitions, and timestamps are read in UTC.
+# from runtime sizes and splits skewed join partitions; streaming state lives in RocksDB (on
+# local disk, checkpointed incrementally) rather than in executor memory; timestamps are UTC.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
