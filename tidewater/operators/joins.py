@@ -68,9 +68,17 @@ def physical_plan(df: DataFrame) -> str:
     return buffer.getvalue()
 
 
-def confirm_strategy(df: DataFrame, strategy: str) -> None:
-    """Raise ``AssertionError`` unless ``df``'s plan uses the operator ``strategy`` asks for."""
+def confirm_strategy(df: DataFrame, strategy: str, executed: bool = False) -> None:
+    """Raise ``AssertionError`` unless ``df``'s plan uses the operator ``strategy`` asks for.
+
+    Once ``df`` has run, adaptive execution reports its final plan first and the initial
+    plan after it; only the final plan is searched. With ``executed=True`` the plan must be
+    the final one.
+    """
     operator = STRATEGY_OPERATORS[strategy]
     plan = physical_plan(df)
-    if operator not in plan:
+    if executed and "isFinalPlan=true" not in plan:
+        raise AssertionError(f"the plan has not run yet:\n{plan}")
+    final = plan.split("== Initial Plan ==")[0]
+    if operator not in final:
         raise AssertionError(f"requested {strategy} but the plan has no {operator}:\n{plan}")

@@ -119,7 +119,7 @@ def hinted_joins(employees: DataFrame, departments: DataFrame, checkpoint: bool
         joined = hinted_employees_with_department(employees, departments, strategy)
         if checkpoint:
             stored = joined.checkpoint(eager=True)
-            confirm_strategy(joined, strategy)
+            confirm_strategy(joined, strategy, executed=True)
             joined = stored
         else:
             confirm_strategy(joined, strategy)
