@@ -104,8 +104,12 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
     the saved table: repaired emails, headcounts and their statuses, the job rankings and the
     most diverse industry. Returns ``(result, rows)`` for every saved result.
     """
-    people = load_people_csv(spark, people_path, f"{out}/people_load")
-    organisations = load_organisations_csv(spark, organisations_path, memberships_path, f"{out}/org_load")
+    loaded = save_all({
+        "people": lambda: load_people_csv(spark, people_path, f"{out}/people_load"),
+        "organisations": lambda: load_organisations_csv(spark, organisations_path, memberships_path,
+                                                        f"{out}/org_load"),
+    })
+    people, organisations = loaded["people"], loaded["organisations"]
     memberships = spark.read.parquet(f"{out}/org_load/memberships")
     staff = save_table(orgs.staff(people, memberships, organisations), f"{out}/staff")
     headcount = orgs.organisation_headcount(staff)
