@@ -61,3 +61,25 @@ def test_small_batches_give_the_same_counts(spark, tmp_path):
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
     assert sorted(rows(latest_snapshot(spark, table))) == [(0, 9), (1, 6)]
+
+
+def test_files_landing_while_running_are_read_once(spark, tmp_path):
+    import time
+    source = tmp_path / "live"
+    source.mkdir()
+    sink, checkpoint = str(tmp_path / "live_sink"), str(tmp_path / "live_cp")
+    query = jobs.fav_records_feed(spark, str(source), sink, checkpoint, trigger={"processingTime": "200 milliseconds"})
+    try:
+        for i in range(4):
+            # Each file is written under a hidden name and renamed, so the stream never sees half a file.
+            hidden = source / f".f{i}.json"
+            hidden.write_text(json.dumps([{"id": i, "favNumber": i, "name": f"n{i}"}] * 2))
+            hidden.rename(source / f"f{i}.json")
+            time.sleep(0.3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _write_json(source, "f4.json", [{"id": 4, "favNumber": 4, "name": "n4"}])
+    jobs.fav_records_feed(spark, str(source), sink, checkpoint).awaitTermination()
+    got = sorted(rows(spark.read.parquet(sink)))
+    assert got == sorted([(i, i, f"n{i}") for i in range(4)] * 2 + [(4, 4, "n4")])
