@@ -25,19 +25,20 @@ def staff(people: DataFrame, memberships: DataFrame, organisations: DataFrame,
     """People joined to their organisations through distinct links.
 
     A link counts once however often it is listed, and ids match exactly (case-sensitive;
-    null ids never match). When the organisations fit a broadcast, links are partitioned by
-    person once: that partitioning serves both the de-duplication and the join to people.
+    null ids never match). Organisations are broadcast when their row count allows;
+    otherwise they are joined last, by a shuffle on ``org_id``.
     """
     links = (memberships.where(F.col("person_id").isNotNull() & F.col("org_id").isNotNull())
              .select("person_id", "org_id"))
     persons = people.select("person_id", "first_name", "last_name", "email", "birth_date", "job_title")
     orgs = organisations.select("org_id", F.col("name").alias("org_name"), "website", "industry")
+    # Partitioned by person once, the links serve both the de-duplication and the people join.
+    distinct_links = links.repartition("person_id").distinct()
     if fits_broadcast(orgs, max_broadcast_rows):
-        joined = (links.repartition("person_id").distinct()
-                  .join(F.broadcast(orgs), "org_id")
-                  .join(persons, "person_id"))
+        joined = distinct_links.join(F.broadcast(orgs), "org_id").join(persons, "person_id")
     else:
-        joined = links.distinct().join(persons, "person_id").join(orgs, "org_id")
+        # The organisation join comes last: its skewed keys are split by adaptive execution.
+        joined = distinct_links.join(persons, "person_id").join(orgs, "org_id")
     return joined.select(*STAFF_COLUMNS)
 
 
