@@ -90,9 +90,14 @@ def project_member_names(projects: DataFrame, employees: DataFrame, ages: DataFr
 
 
 def all_project_member_names(projects: DataFrame, employees: DataFrame, ages: DataFrame) -> DataFrame:
-    """``(projectId, projectName, employeeId, employeeName)`` for every project member."""
+    """``(projectId, projectName, employeeId, employeeName)`` for every project member.
+
+    Assignments are partitioned by employee once; that serves the de-duplication and both
+    name lookups, and a large project is spread over its members rather than kept together.
+    """
     members = (projects.where(F.col("employeeId").isNotNull())
-               .select("projectId", "projectName", "employeeId").distinct())
+               .select("projectId", "projectName", "employeeId")
+               .repartition("employeeId").distinct())
     return _named_members(members, employees, ages).select("projectId", "projectName", "employeeId",
                                                            "employeeName")
 
