@@ -51,7 +51,11 @@ def stream_snapshot(result: DataFrame, table: str, checkpoint: str, trigger: dic
 
 
 def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete snapshot published to ``table`` by ``stream_snapshot``."""
+    """The newest complete snapshot published to ``table`` by ``stream_snapshot``.
+
+    The newest batch id is looked up first (one value, from the partition column), so the
+    read is pruned to that one partition however many snapshots the table holds.
+    """
     snapshots = spark.read.parquet(table)
-    newest = snapshots.agg(F.max(SNAPSHOT_BATCH)).scalar()
-    return snapshots.where(F.col(SNAPSHOT_BATCH) == newest).drop(SNAPSHOT_BATCH)
+    newest = snapshots.select(SNAPSHOT_BATCH).agg(F.max(SNAPSHOT_BATCH)).first()[0]
+    return snapshots.where(F.col(SNAPSHOT_BATCH) == F.lit(newest)).drop(SNAPSHOT_BATCH)
