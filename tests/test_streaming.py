@@ -83,3 +83,19 @@ def test_files_landing_while_running_are_read_once(spark, tmp_path):
     jobs.fav_records_feed(spark, str(source), sink, checkpoint).awaitTermination()
     got = sorted(rows(spark.read.parquet(sink)))
     assert got == sorted([(i, i, f"n{i}") for i in range(4)] * 2 + [(4, 4, "n4")])
+
+
+def test_latest_snapshot_reads_one_partition(spark, tmp_path):
+    import contextlib
+    import io
+    table = str(tmp_path / "snapshots")
+    for batch in range(3):
+        spark.createDataFrame([(batch, i) for i in range(batch + 1)], "v int, w int") \
+            .selectExpr("v", "w", f"cast({batch} as bigint) as batch") \
+            .write.mode("append").partitionBy("batch").parquet(table)
+    newest = latest_snapshot(spark, table)
+    assert sorted(rows(newest)) == [(2, 0), (2, 1), (2, 2)]
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        newest.explain("formatted")
+    assert "= 2)]" in [line for line in buffer.getvalue().splitlines() if "PartitionFilters" in line][0]
