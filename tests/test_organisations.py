@@ -93,3 +93,11 @@ def test_rankings_do_not_depend_on_partitioning(world):
         spread = staff.repartition(parts)
         assert rows(orgs.top_jobs_by_people(spread)) == rows(orgs.top_jobs_by_people(staff))
         assert rows(orgs.combined_job_ranking(spread)) == rows(orgs.combined_job_ranking(staff))
+
+
+def test_rankings_from_precomputed_measures_match(world):
+    staff = orgs.staff(*world)
+    measures = orgs.job_measures(staff)
+    assert rows(orgs.top_jobs(measures, "people")) == rows(orgs.top_jobs_by_people(staff))
+    assert rows(orgs.top_jobs(measures, "industries")) == rows(orgs.top_jobs_by_industries(staff))
+    assert rows(orgs.rank_jobs(measures)) == rows(orgs.combined_job_ranking(staff))

@@ -136,12 +136,19 @@ def combined_job_ranking(staff_rows: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` jobs by the sum of their ranks on people, organisations and industries.
 
     Every job is ranked on each measure (ties share a rank), not only the top lists, so no
-    candidate is lost. The measures are unpivoted to ``(job_title, measure, value)``, one
-    histogram per measure gives the ranks, and a single join and aggregation add them up.
-    Output ``(position, job_title, people, organisations, industries, rank_sum)``.
+    candidate is lost. Output ``(position, job_title, people, organisations, industries, rank_sum)``.
+    """
+    return rank_jobs(job_measures(staff_rows), k)
+
+
+def rank_jobs(measures: DataFrame, k: int = 10) -> DataFrame:
+    """``combined_job_ranking`` from precomputed ``job_measures``.
+
+    The measures are unpivoted to ``(job_title, measure, value)``, one histogram per measure
+    gives the ranks, and a single join and aggregation add them up.
     """
     names = ["people", "organisations", "industries"]
-    long = job_measures(staff_rows).unpivot("job_title", names, "measure", "value")
+    long = measures.unpivot("job_title", names, "measure", "value")
     ranks = rank_lookup(long, "value", "rank", by="measure")
     scored = (long.join(ranks, ["measure", "value"])
               .groupBy("job_title")
@@ -150,6 +157,11 @@ def combined_job_ranking(staff_rows: DataFrame, k: int = 10) -> DataFrame:
     return top_k(scored, "rank_sum", "job_title", k, rank_col="position", largest=False, extra=names)
 
 
+def top_jobs(measures: DataFrame, measure: str, k: int = 10) -> DataFrame:
+    """``(rank, job_title, measure)``: the top ``k`` jobs on one of the precomputed ``job_measures``."""
+    return top_k(measures.select("job_title", measure), measure, "job_title", k)
+
+
 def approx_job_headcounts(staff_rows: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """``(job_title, approx_people)``: HyperLogLog sketch estimates of distinct people per job.
 

@@ -101,8 +101,9 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
     """The whole people-and-organisations analysis, end to end, every result saved under ``out``.
 
     Loads the three CSV exports, saves ``staff`` once and answers every later question from
-    the saved table: repaired emails, headcounts and their statuses, the job rankings and the
-    most diverse industry. Returns ``(result, rows)`` for every saved result.
+    the saved table: repaired emails, headcounts and their statuses, the job rankings (from
+    per-job measures aggregated once) and the most diverse industry. Returns
+    ``(result, rows)`` for every saved result.
     """
     loaded = save_all({
         "people": lambda: load_people_csv(spark, people_path, f"{out}/people_load"),
@@ -112,6 +113,9 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
     people, organisations = loaded["people"], loaded["organisations"]
     memberships = spark.read.parquet(f"{out}/org_load/memberships")
     staff = save_table(orgs.staff(people, memberships, organisations), f"{out}/staff")
+    # The three per-job measures are aggregated from staff once; every job ranking reads
+    # that small table instead of aggregating staff again.
+    measures = save_table(orgs.job_measures(staff), f"{out}/job_measures")
     headcount = orgs.organisation_headcount(staff)
     statuses = orgs.headcount_status(orgs.organisations_with_headcount(organisations, headcount))
     results = {
@@ -120,11 +124,11 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
         "organisation_headcount": headcount,
         "headcount_status": statuses,
         "headcount_status_counts": orgs.headcount_status_counts(statuses),
-        "top_jobs_by_people": orgs.top_jobs_by_people(staff),
-        "top_jobs_by_organisations": orgs.top_jobs_by_organisations(staff),
-        "top_jobs_by_industries": orgs.top_jobs_by_industries(staff),
+        "top_jobs_by_people": orgs.top_jobs(measures, "people"),
+        "top_jobs_by_organisations": orgs.top_jobs(measures, "organisations"),
+        "top_jobs_by_industries": orgs.top_jobs(measures, "industries"),
         "most_diverse_industry": orgs.most_diverse_industry(staff),
-        "combined_job_ranking": orgs.combined_job_ranking(staff),
+        "combined_job_ranking": orgs.rank_jobs(measures),
     }
     saved = save_all({name: (lambda n=name, df=df: save_table(df, f"{out}/{n}")) for name, df in results.items()})
-    return _row_counts({"staff": staff, **saved}, "result")
+    return _row_counts({"staff": staff, "job_measures": measures, **saved}, "result")
