@@ -1,6 +1,8 @@
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from tests.conftest import rows
@@ -45,3 +47,22 @@ def test_age_total_groups_null_titles(spark):
         "job_title string, birth_date date")
     got = sorted(rows(records.age_total_by_job(df, datetime.date(2026, 6, 15))), key=str)
     assert got == sorted([("Clerk", 2, 26), ("Clerk ", 1, 26), (None, 2, 36)], key=str)
+
+
+def model_age(birth: datetime.date, as_of: datetime.date) -> int:
+    """Completed years, with a 29 February birthday falling on 1 March in other years."""
+    import calendar
+    birthday = (birth.month, birth.day)
+    if birthday == (2, 29) and not calendar.isleap(as_of.year):
+        birthday = (3, 1)
+    return as_of.year - birth.year - (1 if (as_of.month, as_of.day) < birthday else 0)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.dates(datetime.date(2000, 1, 1), datetime.date(2030, 12, 31)),
+       st.lists(st.dates(datetime.date(1900, 1, 1), datetime.date(1999, 12, 31)), min_size=1, max_size=30))
+def test_age_matches_model(spark, as_of, births):
+    births = births + [datetime.date(1996, 2, 29), datetime.date(1980, 3, 1), datetime.date(1980, 2, 28)]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(births)], "i int, birth_date date")
+    got = [r.age for r in records.with_age(df, as_of).orderBy("i").collect()]
+    assert got == [model_age(b, as_of) for b in births]
