@@ -1,6 +1,8 @@
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
@@ -101,3 +103,44 @@ def test_rankings_from_precomputed_measures_match(world):
     assert rows(orgs.top_jobs(measures, "people")) == rows(orgs.top_jobs_by_people(staff))
     assert rows(orgs.top_jobs(measures, "industries")) == rows(orgs.top_jobs_by_industries(staff))
     assert rows(orgs.rank_jobs(measures)) == rows(orgs.combined_job_ranking(staff))
+
+
+def model_domain(website):
+    if website is None:
+        return None
+    lowered = website.lower()
+    for scheme in ("http://", "https://"):
+        if lowered.startswith(scheme):
+            host = website[len(scheme):].split("/", 1)[0].lower()
+            if host == "":
+                return None
+            return host[4:] if host.startswith("www.") else host
+    return None
+
+
+def model_new_email(email, domain):
+    if email is None:
+        return None
+    if "@" not in email or domain is None:
+        return email
+    return email.split("@", 1)[0] + "@" + domain
+
+
+_SITE_PARTS = st.lists(st.sampled_from(["http://", "HTTPS://", "Http://", "htp//", "www.", "WWW.", "Ab",
+                                        "x", ".test", "/", "/about", "-", ":8080", "é"]), max_size=6)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.none(), _SITE_PARTS.map("".join)), min_size=1, max_size=12),
+       st.lists(st.one_of(st.none(), st.lists(st.sampled_from(["a", "B", "@", ".", "x@y"]), max_size=5)
+                          .map("".join)), min_size=1, max_size=12))
+def test_domains_and_emails_match_models(spark, sites, emails):
+    from pyspark.sql import functions as F
+    from tidewater.functions.web import swap_email_domain
+    pairs = [(i, sites[i % len(sites)], emails[i % len(emails)]) for i in range(max(len(sites), len(emails)))]
+    df = spark.createDataFrame(pairs, "i int, website string, email string")
+    got = df.select("i", website_domain(F.col("website")).alias("d"),
+                    swap_email_domain(F.col("email"), website_domain(F.col("website"))).alias("e")).orderBy("i")
+    for (_, site, email), row in zip(pairs, got.collect()):
+        assert row.d == model_domain(site)
+        assert row.e == model_new_email(email, model_domain(site))
