@@ -44,3 +44,32 @@ def test_combined_ranking_never_sorts_all_jobs_in_one_task(spark, small):
     plan = physical_plan(organisations.combined_job_ranking(spark, small))
     assert "TakeOrderedAndProject" in plan
     assert "EvalPython" not in plan
+
+
+def _exchanges(plan):
+    return [line.strip() for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_payroll_sums_before_meeting_departments(spark, small):
+    plan = physical_plan(workforce.department_payroll(spark, small))
+    assert "partial_sum(salary" in plan
+    # The per-department totals, not the salary rows, are what meets the departments table.
+    join_line = next(i for i, line in enumerate(plan.splitlines()) if "LeftOuter" in line)
+    assert any("HashAggregate(keys=[departmentId" in line for line in plan.splitlines()[join_line:])
+
+
+def test_member_names_shuffle_assignments_once_by_employee(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(workforce.all_project_member_names(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exchanges = _exchanges(plan)
+    assert exchanges and all("hashpartitioning(employeeId" in line and "projectId" not in line for line in exchanges)
+
+
+def test_vocabulary_per_file_deduplicates_before_grouping_files(spark, small):
+    plan = physical_plan(text.vocabulary_size_per_file(spark, small))
+    exchanges = _exchanges(plan)
+    assert any("hashpartitioning(file_name" in line and "word" in line for line in exchanges)
+    assert "EvalPython" not in plan
