@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.functions.text import space_split
+from tidewater.operators import words
 from tidewater.schemas import FAV_RECORD
 from tidewater.streaming.sinks import stream_append, stream_snapshot
 from tidewater.streaming.sources import stream_json_files, stream_lines
@@ -66,7 +66,8 @@ def stream_word_counts(spark: SparkSession, source: str, table: str, checkpoint:
                        trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Running, case-sensitive counts of raw tokens of the arriving lines, as ``(value, count)``.
 
-    Lines are split on single spaces with the same rule as the batch word counts.
+    Lines are split by the same ``tokenize`` step as the batch word counts.
     """
-    tokens = stream_lines(spark, source, max_files).select(F.explode(space_split(F.col("value"))).alias("value"))
+    lines = stream_lines(spark, source, max_files)
+    tokens = words.tokenize(lines).withColumnRenamed("word", "value")
     return stream_snapshot(running_count(tokens, "value"), table, checkpoint, trigger)
