@@ -51,7 +51,17 @@ def tables(request, data_root):
 @pytest.mark.parametrize("job,sql", list(_cases()))
 def test_job_matches_its_sql(spark, tables, job, sql):
     folder, con = tables
-    if job.__name__ == "vocabulary_size":
-        pytest.skip("reads files, covered by the file tests")
     got = [tuple(r) for r in job(spark, folder).collect()]
     assert _sorted(got) == _sorted(con.sql(sql).fetchall())
+
+
+def test_vocabulary_of_text_files_matches_sql(spark, tables, tmp_path):
+    folder, con = tables
+    lines = con.sql("SELECT file_name, value FROM text_lines ORDER BY file_name, line_no").fetchall()
+    files = {}
+    for file_name, value in lines:
+        files.setdefault(file_name, []).append(value)
+    for i, (file_name, values) in enumerate(sorted(files.items())):
+        (tmp_path / f"file{i}.txt").write_bytes("".join(v + "\n" for v in values).encode("utf-8"))
+    got = [tuple(r) for r in text.count_distinct_words(spark, str(tmp_path)).collect()]
+    assert got == con.sql(text.VOCABULARY_SIZE_SQL).fetchall()
