@@ -22,6 +22,8 @@ def test_filters_and_columns_reach_the_scan(spark, small):
 def test_word_counts_stay_in_the_jvm_with_one_shuffle(spark, small):
     plan = physical_plan(text.top_ten_words(spark, small))
     assert "EvalPython" not in plan
+    # Lambda expressions fall back to interpreted code and would split the generated stage.
+    assert "lambdafunction" not in plan
     assert "TakeOrderedAndProject" in plan
     assert "partial_count" in plan
     assert plan.count("Exchange hashpartitioning") == 1

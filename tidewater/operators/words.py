@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import clean_words, space_split, strip_marks_lower
+from tidewater.functions.text import WHITESPACE_RUN, clean_text, space_split, strip_marks_lower
 from tidewater.operators.ranking import top_k
 
 
@@ -53,9 +53,14 @@ def word_count_raw(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def cleaned_words(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
-    """One ``word`` row per cleaned word of every line."""
+    """One ``word`` row per cleaned word of every line.
+
+    The cleaned line is split on whitespace runs and the empty pieces are dropped after the
+    explode, which keeps the whole step inside Spark's generated code.
+    """
     keep_cols = [F.col(c) for c in (keep or [])]
-    return lines.select(*keep_cols, F.explode(clean_words(F.col(value))).alias("word"))
+    pieces = F.split(clean_text(F.col(value)), WHITESPACE_RUN)
+    return lines.select(*keep_cols, F.explode(pieces).alias("word")).where(F.col("word") != "")
 
 
 def word_count_clean(lines: DataFrame, value: str = "value") -> DataFrame:
