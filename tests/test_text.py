@@ -131,6 +131,8 @@ def test_clean_words_match_python_model(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
     got = [r.w for r in df.select("i", clean_words(F.col("value")).alias("w")).orderBy("i").collect()]
     assert got == [python_clean_words(v) for v in lines]
+    exploded = sorted(r.word for r in words.cleaned_words(df).collect())
+    assert exploded == sorted(w for v in lines for w in python_clean_words(v))
 
 
 def test_top_words_do_not_depend_on_partitioning(spark):
