@@ -75,3 +75,30 @@ def test_vocabulary_per_file_deduplicates_before_grouping_files(spark, small):
     exchanges = _exchanges(plan)
     assert any("hashpartitioning(file_name" in line and "word" in line for line in exchanges)
     assert "EvalPython" not in plan
+
+
+def test_hot_organisation_is_split_when_not_broadcast(spark, data_root):
+    from tidewater.operators import organisations as orgs
+    from tidewater.tables import read_table
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        folder = os.path.join(data_root, "sf0.01")
+        staff = orgs.staff(read_table(spark, folder, "people"), read_table(spark, folder, "memberships"),
+                           read_table(spark, folder, "organisations"), max_broadcast_rows=1)
+        staff.write.format("noop").mode("overwrite").save()
+        staff.collect()
+        final = physical_plan(staff).split("== Initial Plan ==")[0]
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true) [org_id" in final
