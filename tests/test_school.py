@@ -47,3 +47,10 @@ def test_sizes_and_first_students(classes):
     assert sizes == {1: 3, 2: 2, 3: 0, 4: 0, 5: 1, 6: 2, 7: 2}
     firsts = {r[1]: r[2] for r in rows(school.first_student(classes))}
     assert firsts == {1: "Ann", 2: "Di", 3: None, 4: None, 5: "Ed", 6: "Flo", 7: None}
+
+
+def test_key_stage_bands_are_a_parameter(classes):
+    bands = ((1, 3, "lower"), (4, 14, "upper"))
+    got = sorted(rows(school.teacher_key_stages(classes, bands)), key=str)
+    assert got == sorted([("Ms A", "lower"), ("Ms A", None), ("Mr B", "lower"), ("Mr C", "lower"),
+                          ("Mr C", "upper")], key=str)
