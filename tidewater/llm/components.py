@@ -1,0 +1,39 @@
+"""Connected components of a graph that is kept in Spark tables throughout."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewater.session import fresh_dir
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the cluster's shared folder and read it back: later jobs start from there,
+    and a lost executor costs none of the work before. The files stay until the folder is cleaned."""
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``(node, root)`` for every node of the links ``(a, b)``; the root is the smallest node reachable.
+
+    Each round ties a node's larger neighbours, then its smaller ones, to the smallest node it
+    knows. Only minima are gathered for a node, never its neighbours, so hubs are no burden. The
+    number of rounds grows with the logarithm of the graph. Links with a null end are ignored;
+    a node without links to others is not listed.
+    """
+    links = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    before = None
+    while (now := links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = saved(larger, "links")
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = saved(smaller.unionByName(least.withColumnRenamed("m", "b")).distinct(), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+        links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
