@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, pii
+from tidewater.llm.decontamination import contaminated
+from tidewater.llm.ngram_join import near_duplicates
 from tidewater.llm.queries import with_toxicity
 from tidewater.session import fresh_dir
 from tidewater.tables import read_table
@@ -17,6 +19,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.join(toxic, "doc_id", "left_anti")
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document, that with the smallest id, of those that near-duplicates connect."""
+    spare = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(spare, "doc_id", "left_anti")
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the documents that hold no passage of a benchmark item."""
+    found = contaminated(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti")
+
+
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
     found = pii.personal_data(docs).where(F.size("spans") > 0)
@@ -32,6 +46,8 @@ def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("benchmark", drop_contaminated),
     ("personal data", mask_personal_data),
     ("tokens", to_tokens),
 ]

@@ -9,11 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, languages, packing, pii, secret_scan, toxicity
+from tidewater.llm.cosine_join import near_vectors
+from tidewater.llm.decontamination import contaminated
 from tidewater.llm.licences import licences
+from tidewater.llm.ngram_join import near_duplicates
 from tidewater.llm.spans import count_plain, plain, written
 from tidewater.tables import read_table
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector with its number of near copies (cosine of 0.95 or more) and its group."""
+    return near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the size of its set of 5-word shingles and its near-duplicate group."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, also re-parameterised ones, with the item."""
+    return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def licence_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that state a licence, with the statements found and where they stand."""
     return licences(read_table(spark, data_dir, "documents")).where(F.size("licences") > 0)
