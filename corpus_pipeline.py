@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, pii
+from tidewater.llm.components import saved
 from tidewater.llm.decontamination import contaminated
 from tidewater.llm.ngram_join import near_duplicates
 from tidewater.llm.queries import with_toxicity
@@ -13,30 +14,30 @@ from tidewater.session import fresh_dir
 from tidewater.tables import read_table
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Drop documents by id. The ids are written out first, so Spark knows how many they are when it
+    chooses the join and need not move the texts for a short list."""
+    return docs.join(saved(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the classifier chain does not find toxic."""
-    toxic = with_toxicity(docs, data_dir).where("p_toxic >= 0.5").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti")
+    return without(docs, with_toxicity(docs, data_dir).where("p_toxic >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of those that near-duplicates connect."""
-    spare = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti")
+    return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark item."""
-    found = contaminated(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    return without(docs, contaminated(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; ``n_chars`` follows the new text."""
-    found = pii.personal_data(docs).where(F.size("spans") > 0)
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(pii.mask("text", "spans"))
-    masked = docs.join(found, "doc_id", "left").withColumn("text", text)
-    return masked.withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    return pii.masked(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

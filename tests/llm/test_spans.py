@@ -59,9 +59,10 @@ def test_odd_rows_and_masking(spark):
     found = pii.personal_data(df).collect()
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in found}
     assert spans == {0: [], 1: [], 2: [("email", 2, 8), ("ip", 9, 17)], 3: [("email", 2, 8), ("ip", 9, 17)], 4: [], 5: [], None: [("email", 0, 6)]}
-    both = df.drop("spans").join(pii.personal_data(df), "doc_id")
-    masked = {r[0]: r[1] for r in both.select("doc_id", pii.mask("text", "spans")).collect()}
-    assert masked[2] == "é [email] [ip]" and masked[0] is None and masked[1] == ""
+    masked = {r.doc_id: r for r in pii.masked(df).collect()}
+    assert masked[2].text == "é [email] [ip]" and masked[0].text is None and masked[1].text == "" and masked[5].text == texts[5]
+    assert {r.spans for r in masked.values()} == {"clash", ""}
+    assert pii.mask("mail +49 151 2345678@web.de, thanks") == "mail [phone], thanks"
     assert pii.personal_data(df.limit(0)).collect() == []
 
 

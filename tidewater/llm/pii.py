@@ -12,10 +12,10 @@ import re
 import unicodedata
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tidewater.llm.batches import map_texts
+from tidewater.llm.batches import map_texts, pieces
 from tidewater.llm.spans import SPANS_DDL, Span, as_column
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -150,14 +150,25 @@ def personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return map_texts(df, id_col, text_col, SPANS_DDL, lambda _, texts: [as_column([find(t) for t in texts], KINDS)])
 
 
-def mask(text: str | Column, spans: str) -> Column:
-    """The text with each span replaced by its kind in square brackets; overlapping spans merge."""
-    text = F.col(text) if isinstance(text, str) else text
-    ordered = F.aggregate(
-        spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
-        lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(F.struct(
-            F.concat(done["out"], F.substring(text, done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0))),
-                     F.when(s["start"] >= done["at"], F.concat(F.lit("["), s["kind"], F.lit("]"))).otherwise(F.lit(""))).alias("out"),
-            s["end"].alias("at"))))
-    return F.when(F.size(spans) == 0, text).otherwise(
-        F.concat(ordered["out"], F.substring(text, ordered["at"] + 1, F.length(text))))
+def mask(text: str) -> str:
+    """The text with each span replaced by its kind in square brackets; an overlapping span joins
+    the one before it."""
+    parts, at = [], 0
+    for kind, start, end, _ in sorted(find(text), key=lambda s: (s[1], KINDS.index(s[0]))):
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def masked(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """``df`` with personal data in its texts masked; null texts and all other columns stay as they are."""
+    place = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, place):
+                texts = pa.array([None if t is None else mask(t) for t in piece.column(place).to_pylist()], pa.string())
+                yield piece.set_column(place, text_col, texts)
+
+    return df.mapInArrow(run, df.schema)
