@@ -26,6 +26,13 @@ def pieces(batch: pa.RecordBatch, text_index: int = 1) -> Iterator[pa.RecordBatc
         yield batch.slice(start)
 
 
+def sampled(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most about ``max_rows`` rows, chosen by a hash of ``key``; all rows if there are no more."""
+    steps = 1_000_000
+    share = min(1.0, max_rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(key), F.lit(steps)) < int(share * steps))
+
+
 def map_texts(df: DataFrame, id_col: str, text_col: str, schema: str,
               rows: Callable[[list, list], list]) -> DataFrame:
     """Apply ``rows(ids, texts)`` to slices of the two columns; null texts arrive as empty ones.

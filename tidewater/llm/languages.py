@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import map_texts
+from tidewater.llm.batches import map_texts, sampled
 from tidewater.llm.words import joined_bytes
 
 UNKNOWN = "und"
@@ -84,11 +84,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
 
     Rows without text or language are not used.
     """
-    usable = labelled.dropna(subset=[text_col, lang_col])
-    steps = 1_000_000
-    share = min(1.0, max_rows / max(usable.count(), 1))
-    digest = F.xxhash64(text_col)
-    sample = usable.where(F.pmod(digest, F.lit(steps)) < int(share * steps)).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
+    sample = sampled(usable, "text", max_rows)
 
     def count(batches):
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, languages, packing, pii, secret_scan, toxicity
+from tidewater.llm.batches import sampled
+from tidewater.llm.components import saved
 from tidewater.llm.cosine_join import near_vectors
 from tidewater.llm.decontamination import contaminated
 from tidewater.llm.licences import licences
@@ -60,12 +62,17 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_toxicity(documents, data_dir).select("doc_id", "p_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
 
 
-def with_toxicity(documents: DataFrame, data_dir: str) -> DataFrame:
-    """Score documents with a chain trained on the labelled ones among the folder's documents."""
+def with_toxicity(documents: DataFrame, data_dir: str, max_labels: int = 8_000) -> DataFrame:
+    """Score documents with a chain trained on the folder's labelled documents, about ``max_labels`` at most.
+
+    The labels are sampled and written out before they meet the texts: so few rows go to the texts,
+    and the texts stay where they are.
+    """
     spark = documents.sparkSession
     texts = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
-    return toxicity.score(documents, toxicity.train(texts.join(labels, "doc_id"), ["quality", "toxic"]))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "quality", "toxic").dropna()
+    labelled = texts.join(saved(sampled(labels, "doc_id", max_labels), "labels"), "doc_id")
+    return toxicity.score(documents, toxicity.train(labelled, ["quality", "toxic"], max_rows=max_labels))
 
 
 def packed_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.batches import map_texts
+from tidewater.llm.batches import map_texts, sampled
 from tidewater.llm.linear import WordModel, fit, sigmoid
 from tidewater.llm.words import NOT_ALPHANUMERIC, hashed_words
 
@@ -42,12 +42,8 @@ def train(labelled: DataFrame, categories: list[str], text_col: str = "text", ma
     text are not used. Copies of a text fall into one fold. Without rows of both labels a
     category's model gives every text the share of the label it saw (a half without any row).
     """
-    usable = labelled.dropna(subset=[text_col, *categories])
-    share = min(1.0, max_rows / max(usable.count(), 1))
-    digest = F.xxhash64(text_col)
-    steps = 1_000_000
-    sample = (usable.where(F.pmod(digest, F.lit(steps)) < int(share * steps))
-              .select(F.struct(digest.alias("digest"), *categories).alias("row"), F.col(text_col).alias("text")))
+    sample = (sampled(labelled.dropna(subset=[text_col, *categories]), text_col, max_rows)
+              .select(F.struct(F.xxhash64(text_col).alias("digest"), *categories).alias("row"), F.col(text_col).alias("text")))
 
     def distinct_words(_, texts):
         words = hashed_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
