@@ -38,8 +38,13 @@ def test_staff_dedupes_links_and_matches_ids_exactly(world):
     staff = orgs.staff(*world)
     keys = sorted((r.person_id, r.org_id) for r in staff.collect())
     assert keys == [(1, "O1"), (1, "O2"), (2, "O2"), (3, "O3"), (4, "O2")]
-    shuffled = orgs.staff(*world, max_broadcast_rows=1)
-    assert sorted(rows(shuffled)) == sorted(rows(staff))
+    spark = staff.sparkSession
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(rows(orgs.staff(*world))) == sorted(rows(staff))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_domains(spark):

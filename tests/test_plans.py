@@ -91,7 +91,7 @@ def test_hot_organisation_is_split_when_not_broadcast(spark, data_root):
     try:
         folder = os.path.join(data_root, "sf0.01")
         staff = orgs.staff(read_table(spark, folder, "people"), read_table(spark, folder, "memberships"),
-                           read_table(spark, folder, "organisations"), max_broadcast_rows=1)
+                           read_table(spark, folder, "organisations"))
         staff.write.format("noop").mode("overwrite").save()
         staff.collect()
         final = physical_plan(staff).split("== Initial Plan ==")[0]

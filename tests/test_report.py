@@ -43,3 +43,4 @@ def test_report_saves_results_equal_to_direct_answers(spark, tmp_path):
     emails = {r[0:2]: r[3] for r in saved["rewritten_emails"]}
     assert emails == {(1, "O1"): "ann@one.test", (1, "O2"): "ann@two.test", (2, "O1"): "bo@one.test",
                       (3, "O2"): "cy-no-at"}
+    assert saved["email_list"] == sorted((new,) for new in emails.values())

@@ -95,3 +95,13 @@ def test_typed_scan_by_table_name(spark, tmp_path):
     assert rows(scan_csv_typed(spark, str(tmp_path / "links.csv"), "memberships")) == [(1, "A1"), (None, "B2"), (3, None)]
     with pytest.raises(ValueError):
         scan_csv_typed(spark, str(tmp_path / "links.csv"), "unknown")
+
+
+def test_only_whole_dates_are_dates(spark, tmp_path):
+    from pyspark.sql.types import DateType, LongType, StructField, StructType
+
+    from tidewater.sources.csv import load_typed_csv
+    (tmp_path / "people.csv").write_text("Index,Born\n1,1990-02-03\n2,1990\n3,1990-2\n4,1990-02-03Tjunk\n5,\nx,1990-02-03\n")
+    load = load_typed_csv(spark, str(tmp_path / "people.csv"), StructType([StructField("Index", LongType()), StructField("Born", DateType())]), ["Index"])
+    assert [(r[0], str(r[1])) for r in load.rows.orderBy("Index").collect()] == [(1, "1990-02-03"), (5, "None")]
+    assert sorted(r.raw_record for r in load.quarantine.collect()) == ["2,1990", "3,1990-2", "4,1990-02-03Tjunk", "x,1990-02-03"]

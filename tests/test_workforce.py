@@ -84,9 +84,3 @@ def test_nested_loop_is_refused_for_outer_and_anti_joins(tables):
             hinted_join(employees, departments, "departmentId", how, "shuffle_replicate_nl")
     inner = hinted_join(employees, departments, "departmentId", "inner", "shuffle_replicate_nl")
     assert "CartesianProduct" in physical_plan(inner)
-
-
-def test_broadcast_request_needs_a_small_side(tables):
-    employees, departments, *_ = tables
-    with pytest.raises(ValueError):
-        hinted_join(employees, departments, "departmentId", "left", "broadcast", max_broadcast_rows=2)

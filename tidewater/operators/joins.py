@@ -8,9 +8,6 @@ import io
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is broadcast to every task instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 200_000
-
 # Join strategies that can be requested, and the physical operator each one must produce.
 STRATEGY_OPERATORS = {
     "broadcast": "BroadcastHashJoin",
@@ -25,38 +22,17 @@ _NESTED_LOOP_REFUSED = {"left", "left_outer", "leftouter", "right", "right_outer
                         "left_semi", "leftsemi", "semi"}
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Meant for stored dimension tables: counting a Parquet scan reads only the file footers,
-    and any count is aggregated within each task, so no single task gathers rows.
-    """
-    return df.count() <= max_rows
-
-
-def broadcast_when_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its row count is within ``max_rows``.
-
-    Beyond the bound the side is returned unmarked and the join shuffles, with adaptive
-    execution splitting skewed partitions.
-    """
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def hinted_join(left: DataFrame, right: DataFrame, on, how: str, strategy: str,
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def hinted_join(left: DataFrame, right: DataFrame, on, how: str, strategy: str) -> DataFrame:
     """``left.join(right, on, how)`` with ``strategy`` requested on the right side.
 
     A nested-loop request on an outer, semi or anti join is refused with ``ValueError``,
-    because Spark would ignore the hint and run another strategy. A broadcast request is
-    refused when the right side has more than ``max_broadcast_rows`` rows.
+    because Spark would ignore the hint and run another strategy. Ask for a broadcast only
+    where the right side is known to fit in a task's memory.
     """
     if strategy not in STRATEGY_OPERATORS:
         raise ValueError(f"unknown join strategy {strategy!r}")
     if strategy == "shuffle_replicate_nl" and how.lower() in _NESTED_LOOP_REFUSED:
         raise ValueError(f"a nested-loop join cannot serve a {how} join")
-    if strategy == "broadcast" and not fits_broadcast(right, max_broadcast_rows):
-        raise ValueError(f"the right side has more than {max_broadcast_rows} rows; not broadcasting it")
     return left.join(right.hint(strategy), on, how)
 
 

@@ -1,10 +1,10 @@
 """People, organisations and the links between them.
 
 ``staff`` joins people to organisations through the links; every later question reads it.
-One organisation may hold a large share of all links, so the organisations side is
-broadcast when its row count allows, and otherwise joined last by a shuffle whose skewed
-partitions adaptive execution splits. Counts per organisation, job or industry aggregate
-inside each task before shuffling, so a hot key never gathers its rows in one task.
+One organisation may hold a large share of all links, so organisations are joined last: by a
+broadcast if they are small in bytes, and otherwise by a shuffle whose skewed partitions
+adaptive execution splits. A count per organisation taken right behind such a shuffle reuses
+its partitions, so there one task counts a whole organisation; save ``staff`` first to avoid it.
 """
 
 from __future__ import annotations
@@ -13,20 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.web import email_domain, swap_email_domain, website_domain
-from tidewater.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
 from tidewater.operators.ranking import rank_lookup, top_k
 
 STAFF_COLUMNS = ["person_id", "org_id", "first_name", "last_name", "email", "birth_date", "job_title",
                  "org_name", "website", "industry"]
 
 
-def staff(people: DataFrame, memberships: DataFrame, organisations: DataFrame,
-          max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def staff(people: DataFrame, memberships: DataFrame, organisations: DataFrame) -> DataFrame:
     """People joined to their organisations through distinct links.
 
     A link counts once however often it is listed, and ids match exactly (case-sensitive;
-    null ids never match). Organisations are broadcast when their row count allows;
-    otherwise they are joined last, by a shuffle on ``org_id``.
+    null ids never match). Organisations are joined last: Spark broadcasts them if they are
+    small in bytes, and otherwise splits the partitions of organisations with many people.
     """
     links = (memberships.where(F.col("person_id").isNotNull() & F.col("org_id").isNotNull())
              .select("person_id", "org_id"))
@@ -34,12 +32,7 @@ def staff(people: DataFrame, memberships: DataFrame, organisations: DataFrame,
     orgs = organisations.select("org_id", F.col("name").alias("org_name"), "website", "industry")
     # Partitioned by person once, the links serve both the de-duplication and the people join.
     distinct_links = links.repartition("person_id").distinct()
-    if fits_broadcast(orgs, max_broadcast_rows):
-        joined = distinct_links.join(F.broadcast(orgs), "org_id").join(persons, "person_id")
-    else:
-        # The organisation join comes last: its skewed keys are split by adaptive execution.
-        joined = distinct_links.join(persons, "person_id").join(orgs, "org_id")
-    return joined.select(*STAFF_COLUMNS)
+    return distinct_links.join(persons, "person_id").join(orgs, "org_id").select(*STAFF_COLUMNS)
 
 
 def email_domains(people: DataFrame) -> DataFrame:

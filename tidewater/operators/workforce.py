@@ -1,6 +1,6 @@
 """Employees, departments, salaries and projects.
 
-Departments form a small dimension: it is broadcast behind a row-count check. Employees,
+Departments form a small dimension: Spark broadcasts it by its size in bytes. Employees,
 salaries and project assignments are joined on ``employeeId`` by shuffle, a key with no
 hot values; departments and projects may be very uneven, but they are only ever grouped,
 and grouping aggregates within each task before the shuffle.
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_when_small, confirm_strategy, hinted_join
+from tidewater.operators.joins import confirm_strategy, hinted_join
 from tidewater.session import shared_dir
 
 # Join strategies compared by ``hinted_joins``.
@@ -20,7 +20,7 @@ JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
 def employees_with_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Every employee with their department's name; null when the department is missing or unknown."""
-    names = broadcast_when_small(departments.select("departmentId", "departmentName"))
+    names = departments.select("departmentId", "departmentName")
     return (employees.select("employeeId", "employeeName", "departmentId")
             .join(names, "departmentId", "left")
             .select("employeeId", "employeeName", "departmentId", "departmentName"))
@@ -57,7 +57,7 @@ def project_departments(projects: DataFrame, employees: DataFrame, departments:
     members = projects.where(F.col("employeeId").isNotNull()).select("projectId", "projectName", "employeeId")
     placed = employees.where(F.col("departmentId").isNotNull()).select("employeeId", "departmentId")
     pairs = members.join(placed, "employeeId").select("projectId", "projectName", "departmentId").distinct()
-    names = broadcast_when_small(departments.select("departmentId", "departmentName"))
+    names = departments.select("departmentId", "departmentName")
     return pairs.join(names, "departmentId").select("projectId", "projectName", "departmentId", "departmentName")
 
 

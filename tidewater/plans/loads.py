@@ -116,13 +116,13 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
     # The three per-job measures are aggregated from staff once; every job ranking reads
     # that small table instead of aggregating staff again.
     measures = save_table(orgs.job_measures(staff), f"{out}/job_measures")
-    headcount = orgs.organisation_headcount(staff)
-    statuses = orgs.headcount_status(orgs.organisations_with_headcount(organisations, headcount))
+    # Likewise the headcount is taken once; the statuses and their counts build on saved tables.
+    headcount = save_table(orgs.organisation_headcount(staff), f"{out}/organisation_headcount")
+    statuses = save_table(orgs.headcount_status(orgs.organisations_with_headcount(organisations, headcount)), f"{out}/headcount_status")
     results = {
         "email_domains": orgs.email_domains(people),
         "rewritten_emails": orgs.rewritten_emails(staff),
-        "organisation_headcount": headcount,
-        "headcount_status": statuses,
+        "email_list": orgs.email_list(staff),
         "headcount_status_counts": orgs.headcount_status_counts(statuses),
         "top_jobs_by_people": orgs.top_jobs(measures, "people"),
         "top_jobs_by_organisations": orgs.top_jobs(measures, "organisations"),
@@ -131,4 +131,4 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
         "combined_job_ranking": orgs.rank_jobs(measures),
     }
     saved = save_all({name: (lambda n=name, df=df: save_table(df, f"{out}/{n}")) for name, df in results.items()})
-    return _row_counts({"staff": staff, "job_measures": measures, **saved}, "result")
+    return _row_counts({"staff": staff, "job_measures": measures, "organisation_headcount": headcount, "headcount_status": statuses, **saved}, "result")

@@ -83,7 +83,8 @@ def load_typed_csv(spark: SparkSession, path: str, schema: StructType,
     fields read as null. The typed rows carry exactly the declared columns.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT_COLUMN, StringType())])
-    parsed = (_reader(spark).option("header", "true").option("mode", "PERMISSIVE")
+    # Without a set format Spark guesses, and takes 1990 or a date with trailing text for a date.
+    parsed = (_reader(spark).option("header", "true").option("mode", "PERMISSIVE").option("dateFormat", "yyyy-MM-dd")
               .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
               .schema(with_corrupt).csv(_require_path(path)))
     text_columns = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
