@@ -98,14 +98,17 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
                 trigrams += np.bincount(letters.buckets[words[word_of]], minlength=BUCKETS)
                 scripts += np.bincount(letters.script[words], minlength=len(SCRIPTS) + 1)
         for lang, (trigrams, scripts) in totals.items():
-            yield pa.RecordBatch.from_pydict({"lang": [lang], "trigrams": [trigrams.tobytes()], "scripts": [scripts.tobytes()]})
-
-    fields = "lang string, trigrams binary, scripts binary"
-    counts: dict[str, list[np.ndarray]] = {}
-    # The sample is small; a few tasks count it, and each returns one row for a language.
-    for row in sample.repartition(4, "text").mapInArrow(count, fields).collect():
-        parts = [np.frombuffer(row[1], np.int64), np.frombuffer(row[2], np.int64)]
-        counts[row[0]] = [a + b for a, b in zip(counts[row[0]], parts, strict=True)] if row[0] in counts else parts
+            seen = np.flatnonzero(trigrams)
+            yield pa.RecordBatch.from_pydict({"lang": [lang], "buckets": [seen.astype(np.uint16).tobytes()],
+                                              "counts": [trigrams[seen].astype(np.int32).tobytes()], "scripts": [scripts.tobytes()]})
+
+    fields = "lang string, buckets binary, counts binary, scripts binary"
+    counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    # The sample is bounded, and so are the trigrams seen in it, however many tasks count them.
+    for lang, buckets, number, scripts in sample.repartition(4, "text").mapInArrow(count, fields).collect():
+        total, written = counts.setdefault(lang, (np.zeros(BUCKETS, np.int64), np.zeros(len(SCRIPTS) + 1, np.int64)))
+        total[np.frombuffer(buckets, np.uint16)] += np.frombuffer(number, np.int32)
+        written += np.frombuffer(scripts, np.int64)
     languages = sorted(counts)
     if not languages:
         return Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((len(SCRIPTS) + 1, 0), bool))
