@@ -102,3 +102,15 @@ def test_hot_organisation_is_split_when_not_broadcast(spark, data_root):
             else:
                 spark.conf.set(key, value)
     assert "SortMergeJoin(skew=true) [org_id" in final
+
+
+def test_links_are_counted_in_each_task_before_organisations_meet(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = [physical_plan(job(spark, small)) for job in (organisations.organisation_headcount, organisations.top_jobs_by_organisations)]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for plan, keys in zip(plans, ["hashpartitioning(org_id", "hashpartitioning(job_title"], strict=True):
+        lines = plan.splitlines()
+        shuffles = [i for i, line in enumerate(lines) if keys in line and "Exchange" in line]
+        assert any("HashAggregate" in lines[i + 1] for i in shuffles)

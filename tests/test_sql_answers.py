@@ -6,9 +6,9 @@ import os
 import duckdb
 import pytest
 
-from tidewater.plans import numbers, organisations, people, school, text, workforce
+from tidewater.plans import deliveries, numbers, organisations, people, school, text, workforce
 
-MODULES = [numbers, organisations, people, school, text, workforce]
+MODULES = [deliveries, numbers, organisations, people, school, text, workforce]
 SCALES = ["sf0.001", "odd"]
 
 

@@ -2,7 +2,7 @@ import json
 
 from tests.conftest import rows
 from tidewater.operators import words
-from tidewater.streaming import jobs, latest_snapshot
+from tidewater.streaming import jobs
 
 
 def _write_json(folder, name, records):
@@ -20,12 +20,12 @@ def test_feed_and_counts_survive_a_restart(spark, tmp_path):
     feed_cp, counts_cp = str(tmp_path / "feed_cp"), str(tmp_path / "counts_cp")
     for query in jobs.fav_stream_fan_out(spark, str(source), sink, table, feed_cp, counts_cp):
         query.awaitTermination()
-    assert sorted(rows(latest_snapshot(spark, table)), key=str) == sorted([(7, 1), (None, 2)], key=str)
+    assert sorted(rows(spark.read.parquet(table)), key=str) == sorted([(7, 1), (None, 2)], key=str)
     _write_json(source, "fav_2.json", second)
     _write_json(source, "fav_1_resent.json", first)
     jobs.fav_number_counts(spark, str(source), table, counts_cp).awaitTermination()
     jobs.fav_records_feed(spark, str(source), sink, feed_cp).awaitTermination()
-    assert sorted(rows(latest_snapshot(spark, table)), key=str) == sorted(
+    assert sorted(rows(spark.read.parquet(table)), key=str) == sorted(
         [(7, 3), (None, 4), (2147483647, 1)], key=str)
     fed = spark.read.parquet(sink)
     assert fed.count() == 8
@@ -44,7 +44,7 @@ def test_stream_word_counts_equal_batch_counts(spark, tmp_path):
     jobs.stream_word_counts(spark, str(source), table, checkpoint).awaitTermination()
     lines = spark.createDataFrame([("Sed sed  x",), ("",), ("   ",), (" lead, Sed",)], "value string")
     expected = sorted(rows(words.word_count_raw(lines)))
-    assert sorted(rows(latest_snapshot(spark, table))) == expected
+    assert sorted(rows(spark.read.parquet(table))) == expected
 
     sink, feed_cp = str(tmp_path / "line_sink"), str(tmp_path / "line_cp")
     jobs.text_lines_feed(spark, str(source), sink, feed_cp).awaitTermination()
@@ -60,7 +60,7 @@ def test_small_batches_give_the_same_counts(spark, tmp_path):
     query = jobs.fav_number_counts(spark, str(source), table, checkpoint, max_files=2)
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
-    assert sorted(rows(latest_snapshot(spark, table))) == [(0, 9), (1, 6)]
+    assert sorted(rows(spark.read.parquet(table))) == [(0, 9), (1, 6)]
 
 
 def test_files_landing_while_running_are_read_once(spark, tmp_path):
@@ -85,17 +85,47 @@ def test_files_landing_while_running_are_read_once(spark, tmp_path):
     assert got == sorted([(i, i, f"n{i}") for i in range(4)] * 2 + [(4, 4, "n4")])
 
 
-def test_latest_snapshot_reads_one_partition(spark, tmp_path):
-    import contextlib
-    import io
-    table = str(tmp_path / "snapshots")
-    for batch in range(3):
-        spark.createDataFrame([(batch, i) for i in range(batch + 1)], "v int, w int") \
-            .selectExpr("v", "w", f"cast({batch} as bigint) as batch") \
-            .write.mode("append").partitionBy("batch").parquet(table)
-    newest = latest_snapshot(spark, table)
-    assert sorted(rows(newest)) == [(2, 0), (2, 1), (2, 2)]
-    buffer = io.StringIO()
-    with contextlib.redirect_stdout(buffer):
-        newest.explain("formatted")
-    assert "= 2)]" in [line for line in buffer.getvalue().splitlines() if "PartitionFilters" in line][0]
+def test_published_table_is_replaced(spark, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    table, checkpoint = tmp_path / "published" / "counts", str(tmp_path / "cp")
+    for start in range(3):
+        for i in range(3):
+            _write_json(source, f"f{start}{i}.json", [{"id": i, "favNumber": i, "name": "n"}])
+        query = jobs.fav_number_counts(spark, str(source), str(table), checkpoint, max_files=1)
+        query.awaitTermination()
+        assert len(query.recentProgress) >= 3
+        assert sorted(rows(spark.read.parquet(str(table)))) == [(i, start + 1) for i in range(3)]
+    # Beside the table lies only what stood there when the job was started again.
+    others = [f.name for f in table.parent.iterdir() if not f.name.startswith(".") and f != table]
+    assert len(others) == 2 and all(name.startswith("counts.before-") for name in others)
+
+
+def test_stream_vocabulary_only_grows_by_new_tokens(spark, tmp_path):
+    source = tmp_path / "lines"
+    source.mkdir()
+    table, checkpoint = str(tmp_path / "size"), str(tmp_path / "cp")
+    sizes = []
+    for name, text in [("a", b"One two, TWO\n\n"), ("b", b"two one\n"), ("c", b"two\r\nthree!\n   \n")]:
+        (source / f"{name}.txt").write_bytes(text)
+        jobs.stream_vocabulary_size(spark, str(source), table, checkpoint).awaitTermination()
+        sizes += rows(spark.read.parquet(table))
+    # one, two and the empty token; nothing new; then three, and two with its carriage return.
+    assert sizes == [(3,), (3,), (5,)]
+
+
+def test_latest_favourite_is_by_time_not_by_arrival(spark, tmp_path):
+    schema = "file_name string, file_time timestamp, id bigint, favNumber int, name string"
+    source, table, checkpoint = str(tmp_path / "records"), str(tmp_path / "latest"), str(tmp_path / "cp")
+
+    def deliver(*records):
+        values = ", ".join(f"('{f}', timestamp'2024-01-0{day}', {i}, {number}, {name})" for f, day, i, number, name in records)
+        spark.sql(f"SELECT * FROM VALUES {values} AS t(file_name, file_time, id, favNumber, name)").selectExpr(
+            "file_name", "file_time", "cast(id as bigint) id", "cast(favNumber as int) favNumber", "cast(name as string) name"
+        ).write.mode("append").parquet(source)
+        jobs.latest_favourites(spark.readStream.schema(schema).parquet(source), table, checkpoint).awaitTermination()
+        return sorted(rows(spark.read.parquet(table).select("id", "favNumber", "name")))
+
+    assert deliver(("b", 2, 1, 7, "'x'"), ("b", 2, "null", 7, "'x'")) == [(1, 7, "x")]
+    assert deliver(("a", 1, 1, 9, "'old'"), ("a", 1, 2, "null", "null")) == [(1, 7, "x"), (2, None, None)]
+    assert deliver(("c", 2, 1, "null", "'y'"), ("c", 2, 1, 3, "null")) == [(1, 3, None), (2, None, None)]

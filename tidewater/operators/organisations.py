@@ -3,8 +3,8 @@
 ``staff`` joins people to organisations through the links; every later question reads it.
 One organisation may hold a large share of all links, so organisations are joined last: by a
 broadcast if they are small in bytes, and otherwise by a shuffle whose skewed partitions
-adaptive execution splits. A count per organisation taken right behind such a shuffle reuses
-its partitions, so there one task counts a whole organisation; save ``staff`` first to avoid it.
+adaptive execution splits. Counts per organisation are taken before organisations are joined:
+each task counts its own links first, so no task gets all people of one organisation.
 """
 
 from __future__ import annotations
@@ -58,6 +58,43 @@ def email_list(staff_rows: DataFrame) -> DataFrame:
     return rewritten_emails(staff_rows).select(F.col("new_email").alias("email"))
 
 
+def _known_links(memberships: DataFrame, people: DataFrame) -> DataFrame:
+    """Distinct links to an organisation with the columns of their person."""
+    links = memberships.where(F.col("org_id").isNotNull()).select("person_id", "org_id")
+    return links.repartition("person_id").distinct().join(people, "person_id")
+
+
+def listed_people(people: DataFrame, memberships: DataFrame, organisations: DataFrame) -> DataFrame:
+    """``organisation_headcount`` straight from the links, counted before they meet organisations."""
+    counts = (_known_links(memberships, people.select("person_id")).groupBy("org_id")
+              .agg(F.count(F.lit(1)).alias("people")))
+    return counts.join(organisations.select("org_id"), "org_id", "left_semi")
+
+
+def most_widespread_jobs(people: DataFrame, memberships: DataFrame, organisations: DataFrame, k: int = 10) -> DataFrame:
+    """``top_jobs_by_organisations`` straight from the links: each organisation meets its jobs, not its people."""
+    holders = people.where(F.col("job_title").isNotNull()).select("person_id", "job_title")
+    jobs = _known_links(memberships, holders).select("job_title", "org_id").distinct()
+    found = jobs.join(organisations.select("org_id"), "org_id", "left_semi")
+    return top_k(found.groupBy("job_title").agg(F.count(F.lit(1)).alias("organisations")), "organisations", "job_title", k)
+
+
+def unmatched_memberships(people: DataFrame, memberships: DataFrame, organisations: DataFrame) -> DataFrame:
+    """Distinct links that ``staff`` drops, with what is unknown and the organisation probably meant.
+
+    ``likely_org_id`` is the smallest organisation id equal to the link's but for letter case.
+    """
+    persons = people.select("person_id", F.lit(True).alias("person_known")).distinct()
+    orgs = organisations.select("org_id", F.lit(True).alias("org_known")).distinct()
+    similar = organisations.groupBy(F.lower("org_id").alias("folded")).agg(F.min("org_id").alias("likely_org_id"))
+    known = [F.coalesce(c, F.lit(False)).alias(c) for c in ("person_known", "org_known")]
+    links = (memberships.select("person_id", "org_id").distinct().join(persons, "person_id", "left")
+             .join(orgs, "org_id", "left").select("person_id", "org_id", *known).where("NOT (person_known AND org_known)"))
+    likely = F.when(~F.col("org_known"), F.col("likely_org_id")).alias("likely_org_id")
+    return (links.join(similar, F.lower("org_id") == F.col("folded"), "left")
+            .select("person_id", "org_id", "person_known", "org_known", likely))
+
+
 def organisation_headcount(staff_rows: DataFrame) -> DataFrame:
     """``(org_id, people)``: distinct people listed for each organisation with staff."""
     return staff_rows.groupBy("org_id").agg(F.count_distinct("person_id").cast("bigint").alias("people"))

@@ -48,3 +48,20 @@ def age_total_by_job(people: DataFrame, as_of: datetime.date) -> DataFrame:
     return (with_age(people.select("job_title", "birth_date"), as_of)
             .groupBy("job_title")
             .agg(F.count(F.lit(1)).alias("people"), F.sum(F.col("age").cast("bigint")).alias("age_total")))
+
+
+def resent_files(records: DataFrame, content: list[str], file_name: str = "file_name", file_time: str = "file_time") -> DataFrame:
+    """Files whose set of distinct records equals that of an earlier file, with the earliest such file.
+
+    Sets are compared by their size and two sums of record hashes, so neither the order nor the
+    repeats of records matter and no file is gathered in one place. Nulls equal nulls. Output
+    ``(file_name, file_time, original_file, records)``, the time being the file's earliest.
+    """
+    values = [part for c in content for part in (F.col(c), F.col(c).isNull())]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(38,0)")).alias(f"hash{seed}") for seed in (1, 2)]
+    key = ["records", "hash1", "hash2"]
+    files = (records.groupBy(F.col(file_name).alias("file_name"), *content).agg(F.min(file_time).alias("time"))
+             .groupBy("file_name").agg(F.min("time").alias("file_time"), F.count(F.lit(1)).alias("records"), *sums))
+    originals = files.groupBy(*key).agg(F.min(F.struct("file_time", "file_name")).alias("first"))
+    return (files.join(originals, key).where("file_name <> first.file_name")
+            .select("file_name", "file_time", F.col("first.file_name").alias("original_file"), "records"))

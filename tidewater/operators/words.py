@@ -8,7 +8,7 @@ followed by one shuffle on the word, so a very frequent word costs one row per t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import WHITESPACE_RUN, clean_text, space_split, strip_marks_lower
@@ -68,13 +68,17 @@ def word_count_clean(lines: DataFrame, value: str = "value") -> DataFrame:
     return _counts(cleaned_words(lines, value))
 
 
+def vocabulary_tokens(lines: DataFrame, value: str = "value") -> DataFrame:
+    """One ``word`` row per token, made by deleting ``!,.``, lowercasing and splitting on single spaces."""
+    return _split_lines(lines, strip_marks_lower(F.col(value)), []).select(F.explode(_tokens()).alias("word"))
+
+
 def vocabulary_size(lines: DataFrame, value: str = "value") -> DataFrame:
     """One row, ``vocabulary_size``: distinct tokens after deleting ``!,.`` and lowercasing.
 
     Tokens are split on single spaces, so the empty token counts when a line yields it.
     """
-    tokens = _split_lines(lines, strip_marks_lower(F.col(value)), []).select(F.explode(_tokens()).alias("word"))
-    return tokens.agg(F.count_distinct("word").cast("bigint").alias("vocabulary_size"))
+    return vocabulary_tokens(lines, value).agg(F.count_distinct("word").cast("bigint").alias("vocabulary_size"))
 
 
 def vocabulary_size_per_file(lines: DataFrame, file_name: str = "file_name", value: str = "value") -> DataFrame:
@@ -93,6 +97,23 @@ def clean_vocabulary_size(lines: DataFrame, value: str = "value") -> DataFrame:
     return cleaned_words(lines, value).agg(F.count_distinct("word").cast("bigint").alias("words"))
 
 
+def file_keywords(lines: DataFrame, file_name: str = "file_name", value: str = "value", k: int = 10) -> DataFrame:
+    """The ``k`` cleaned words that best tell each file from the others.
+
+    A word scores its occurrences in the file times the logarithm of the number of files over
+    the number of files that hold it, rounded to six decimals; ties go to the smaller word.
+    Output ``(file_name, rank, word, occurrences, files, score)``; a file without words has no row.
+    """
+    counts = (cleaned_words(lines, value, [file_name]).groupBy(F.col(file_name).alias("file_name"), "word")
+              .agg(F.count(F.lit(1)).alias("occurrences")))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    all_files = counts.agg(F.count_distinct("file_name")).scalar()
+    score = F.round(F.col("occurrences") * F.log(all_files / F.col("files")), 6)
+    order = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("file_name", "rank", "word", "occurrences", "files", "score"))
+
+
 def approx_vocabulary_size(lines: DataFrame, value: str = "value", lg_config_k: int = 14) -> DataFrame:
     """One row, ``approx_words``: a HyperLogLog sketch estimate of the distinct cleaned words.
 

@@ -8,7 +8,7 @@ and grouping aggregates within each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.joins import confirm_strategy, hinted_join
@@ -133,3 +133,45 @@ def hinted_joins(employees: DataFrame, departments: DataFrame, checkpoint: bool
     for part in results[1:]:
         combined = combined.unionByName(part)
     return combined
+
+
+def employee_profiles(employees: DataFrame, departments: DataFrame, salaries: DataFrame, ages: DataFrame,
+                      assignments: DataFrame) -> DataFrame:
+    """One record per employee id found in any of the tables; ``listed`` tells if ``employees`` has it.
+
+    The name comes from ``employees``, else from ``ages``; ``projects`` counts distinct projects.
+    The tables are stacked and grouped by id, so they meet in one shuffle instead of four joins.
+    """
+    projects = assignments.groupBy("employeeId").agg(F.count_distinct("projectId").alias("projects"))
+    stacked = employees.select("employeeId", F.lit(True).alias("listed"), "employeeName", "departmentId")
+    for part in (salaries.select("employeeId", "salary"), projects,
+                 ages.select("employeeId", F.col("employeeName").alias("otherName"), "age")):
+        stacked = stacked.unionByName(part, allowMissingColumns=True)
+    known = stacked.where(F.col("employeeId").isNotNull()).groupBy("employeeId").agg(
+        *[F.max(c).alias(c) for c in ("listed", "employeeName", "otherName", "departmentId", "salary", "age", "projects")])
+    return known.join(departments.select("departmentId", "departmentName"), "departmentId", "left").select(
+        "employeeId", F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce("employeeName", "otherName").alias("employeeName"), "departmentId", "departmentName", "salary", "age",
+        F.coalesce("projects", F.lit(0)).cast("bigint").alias("projects"))
+
+
+def peak_project_load(assignments: DataFrame) -> DataFrame:
+    """``(employeeId, peak_projects, peak_from)``: the most projects an employee had on one day, and the first such day.
+
+    An assignment without an end is still open. Overlapping assignments to one project count once:
+    each adds only the days behind those before it. What starts and stops is summed per day first,
+    so an employee has no more rows to sort than days.
+    """
+    by_project = Window.partitionBy("employeeId", "projectId").orderBy("startDate")
+    spans = (assignments.where("employeeId IS NOT NULL AND (endDate IS NULL OR endDate >= startDate)")
+             .groupBy("employeeId", "projectId", "startDate")
+             .agg(F.max(F.coalesce("endDate", F.lit("9999-12-30").cast("date"))).alias("endDate"))
+             .withColumn("covered", F.max("endDate").over(by_project.rowsBetween(Window.unboundedPreceding, -1)))
+             .where("covered IS NULL OR endDate > covered"))
+    first = F.greatest("startDate", F.date_add("covered", 1))
+    change = F.explode(F.array(F.struct(first.alias("day"), F.lit(1).alias("change")),
+                               F.struct(F.date_add("endDate", 1).alias("day"), F.lit(-1).alias("change")))).alias("c")
+    days = spans.select("employeeId", change).groupBy("employeeId", "c.day").agg(F.sum("c.change").alias("change"))
+    load = F.sum("change").over(Window.partitionBy("employeeId").orderBy("day"))
+    return (days.withColumn("load", load).groupBy("employeeId")
+            .agg(F.max("load").alias("peak_projects"), F.min_by("day", F.struct(-F.col("load"), "day")).alias("peak_from")))

@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater import schemas
+from tidewater.operators import exports
 from tidewater.operators import organisations as orgs
-from tidewater.sources.csv import TypedLoad, load_typed_csv, scan_csv_header, scan_csv_schema
+from tidewater.sources.csv import ACCEPTED, RAW_RECORD, load_typed_csv, scan_csv_header, scan_csv_schema, typed_records
 from tidewater.sources.json import scan_json_multiline
 from tidewater.sources.sinks import save_table
 
@@ -40,39 +40,37 @@ def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
     return result
 
 
-def _save_split(load: TypedLoad, table: str, quarantine: str) -> DataFrame:
-    # Both outputs come from one parse of the CSV: the parsed rows are kept (memory, then
-    # disk) for the second write, and recomputed from the files if an executor is lost.
-    parsed_rows = load.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        saved = save_table(parsed_rows, table)
-        save_table(load.quarantine, quarantine)
-    finally:
-        parsed_rows.unpersist()
-    return saved
+def save_checked(records: DataFrame, path: str) -> DataFrame:
+    """Save checked records as one table, good and bad ones in a partition each, and return the good ones."""
+    good = save_table(records, path, [ACCEPTED]).where(ACCEPTED)
+    return good.drop(ACCEPTED, RAW_RECORD)
+
+
+def quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected records of a table that a load saved, with their text as ``raw_record``."""
+    return spark.read.parquet(path).where(f"{ACCEPTED} = false").drop(ACCEPTED)
 
 
 def load_people_csv(spark: SparkSession, path: str, out: str) -> DataFrame:
-    """Typed people table from the people CSV export; bad records go to ``out/quarantine``.
+    """Typed people table from the people CSV export; bad records are kept apart in ``out/people``.
 
     A record is quarantined when Index or Date of birth does not parse or Index or User Id
     is missing.
     """
-    load = load_typed_csv(spark, path, schemas.PEOPLE_CSV, required=["person_id", "user_id"])
-    return _save_split(load, f"{out}/people", f"{out}/quarantine")
+    return save_checked(load_typed_csv(spark, path, schemas.PEOPLE_CSV, ["person_id", "user_id"]), f"{out}/people")
 
 
 def load_organisations_csv(spark: SparkSession, organisations_path: str, memberships_path: str,
                            out: str) -> DataFrame:
     """Typed organisations and memberships tables from their CSV exports.
 
-    Organisation records whose Index, Founded or Number of employees does not parse go to
-    ``out/quarantine``; every membership record is kept. Returns the organisations table.
+    Organisation records whose Index, Founded or Number of employees does not parse are kept
+    apart in ``out/organisations``; every membership record is kept. Returns the organisations table.
     """
     memberships = scan_csv_schema(spark, memberships_path, schemas.MEMBERSHIPS_CSV)
     save_table(memberships.withColumn("org_id", F.nullif(F.col("org_id"), F.lit(""))), f"{out}/memberships")
-    load = load_typed_csv(spark, organisations_path, schemas.ORGANISATIONS_CSV, required=["org_index"])
-    return _save_split(load, f"{out}/organisations", f"{out}/quarantine")
+    return save_checked(load_typed_csv(spark, organisations_path, schemas.ORGANISATIONS_CSV, ["org_index"]),
+                        f"{out}/organisations")
 
 
 def load_workforce_csv(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
@@ -80,12 +78,12 @@ def load_workforce_csv(spark: SparkSession, paths: dict[str, str], out: str) ->
 
     ``paths`` maps table names (employees, departments, salaries, project_assignments,
     employee_ages) to CSV locations. Each table is saved to ``out/<name>``; the result has
-    one row per table: ``(table_name, rows)``, the data records read.
+    one row per table: ``(table_name, rows)``, the data records read. Records with a value that
+    does not parse are read and saved too, but apart (see ``quarantined``).
     """
     def load(name: str, path: str) -> DataFrame:
         raw = scan_csv_header(spark, path).withColumnsRenamed(schemas.WORKFORCE_RENAMES.get(name, {}))
-        typed = raw.select(*[F.col(c).cast(t).alias(c) for c, t in schemas.WORKFORCE_TYPES[name].items()])
-        return save_table(typed, f"{out}/{name}")
+        return save_table(typed_records(raw, schemas.WORKFORCE_TYPES[name]), f"{out}/{name}", [ACCEPTED])
 
     saved = save_all({name: (lambda n=name, p=path: load(n, p)) for name, path in paths.items()})
     return _row_counts(saved, "table_name")
@@ -132,3 +130,19 @@ def people_organisations_report(spark: SparkSession, people_path: str, organisat
     }
     saved = save_all({name: (lambda n=name, df=df: save_table(df, f"{out}/{n}")) for name, df in results.items()})
     return _row_counts({"staff": staff, "job_measures": measures, "organisation_headcount": headcount, "headcount_status": statuses, **saved}, "result")
+
+
+def quarantine_report(spark: SparkSession, records: DataFrame, out: str) -> DataFrame:
+    """Every faulty record of the people and organisations exports with each of its faults.
+
+    ``records`` has ``record_id``, ``export_name`` and the CSV text ``record``; blank records are
+    ignored. Each export is parsed once and saved under ``out`` as a typed table, faulty records in
+    a partition of their own. Returns ``(record_id, export_name, record, reason)``.
+    """
+    faulty = []
+    for name, export in exports.EXPORTS.items():
+        checked = exports.checked_records(records.where(F.col("export_name") == name), export)
+        faulty.append(save_table(checked, f"{out}/{name}", [ACCEPTED]).where(f"NOT {ACCEPTED}")
+                      .select("record_id", F.lit(name).alias("export_name"), F.col(RAW_RECORD).alias("record"),
+                              F.explode("reasons").alias("reason")))
+    return faulty[0].unionByName(faulty[1])

@@ -1,4 +1,4 @@
-"""Questions about people, organisations and memberships, all read through ``staff``."""
+"""Questions about people, organisations and memberships."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from tidewater.operators import organisations as orgs
 from tidewater.tables import read_table
 
 
+def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in ("people", "memberships", "organisations")]
+
+
 def _staff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return orgs.staff(read_table(spark, data_dir, "people"), read_table(spark, data_dir, "memberships"),
-                      read_table(spark, data_dir, "organisations"))
+    return orgs.staff(*_tables(spark, data_dir))
 
 
 def staff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def email_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def organisation_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of people listed for each organisation."""
-    return orgs.organisation_headcount(_staff(spark, data_dir))
+    return orgs.listed_people(*_tables(spark, data_dir))
 
 
 def organisations_with_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def top_jobs_by_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_jobs_by_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten job titles found at the most organisations."""
-    return orgs.top_jobs_by_organisations(_staff(spark, data_dir))
+    return orgs.most_widespread_jobs(*_tables(spark, data_dir))
 
 
 def top_jobs_by_industries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +87,11 @@ def combined_job_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return orgs.combined_job_ranking(_staff(spark, data_dir))
 
 
+def unmatched_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership links that the staff join drops, and why."""
+    return orgs.unmatched_memberships(*_tables(spark, data_dir))
+
+
 def approx_job_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct people per job title."""
     return orgs.approx_job_headcounts(_staff(spark, data_dir))
@@ -169,3 +177,13 @@ SELECT (row_number() OVER (ORDER BY rank_sum, job_title))::INTEGER AS position,
        organisations, industries, rank_sum
 FROM r ORDER BY rank_sum, job_title LIMIT 10
 """
+
+UNMATCHED_MEMBERSHIPS_SQL = """
+SELECT * FROM (
+    SELECT person_id, org_id, person_id IN (SELECT person_id FROM people) AS person_known,
+           EXISTS (SELECT 1 FROM organisations o WHERE o.org_id = m.org_id) AS org_known,
+           CASE WHEN NOT EXISTS (SELECT 1 FROM organisations o WHERE o.org_id = m.org_id)
+                THEN (SELECT min(o.org_id) FROM organisations o WHERE lower(o.org_id) = lower(m.org_id)) END AS likely_org_id
+    FROM (SELECT DISTINCT person_id, org_id FROM memberships) m)
+WHERE NOT (person_known AND org_known)
+"""

@@ -23,7 +23,7 @@ def count_distinct_words(spark: SparkSession, path: str) -> DataFrame:
     Lines end at line feeds only, so a carriage return before one stays in the line, as it
     does in the stored table. Returns one row, ``vocabulary_size``.
     """
-    return words.vocabulary_size(spread(scan_text(spark, path, line_sep="\n")))
+    return words.vocabulary_size(spread(scan_text(spark, path, keep_returns=True)))
 
 
 def vocabulary_size_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,12 @@ def line_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(line_id, value)`` with ``!,.`` removed and lowercased."""
-    return words.normalize_lines(_lines(spark, data_dir, "line_id", "value"))
+    return words.normalize_lines(read_table(spark, data_dir, "text_lines"))
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best characterise each text file: frequent in it, rare in the others."""
+    return words.file_keywords(_lines(spark, data_dir, "file_name", "value"))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,3 +154,14 @@ APPROX_FREQUENT_WORDS_SQL = f"""
 WITH c AS ({_CLEAN_COUNTS})
 SELECT word, count AS approx_count FROM c WHERE count >= 0.001 * (SELECT sum(count) FROM c)
 """
+
+FILE_KEYWORDS_SQL = f"""
+WITH c AS (SELECT file_name, word, count(*)::BIGINT AS occurrences
+           FROM (SELECT file_name, unnest({_CLEAN_WORDS.format(v='value')}) AS word FROM text_lines)
+           GROUP BY file_name, word),
+     s AS (SELECT *, round(occurrences * ln((SELECT count(DISTINCT file_name) FROM c) / files), 6) AS score
+           FROM c JOIN (SELECT word, count(*)::BIGINT AS files FROM c GROUP BY word) USING (word))
+SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word))::INTEGER AS rank,
+       word, occurrences, files, score
+FROM s QUALIFY rank <= 10
+"""

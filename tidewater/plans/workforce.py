@@ -58,6 +58,18 @@ def hinted_joins(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "departments"))
 
 
+def employee_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One master record per employee, drawn together from all workforce tables."""
+    return workforce.employee_profiles(*[read_table(spark, data_dir, name) for name in (
+        "employees", "departments", "salaries", "employee_ages", "project_assignments")])
+
+
+def peak_project_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most projects each employee works on at the same time, and since when."""
+    return workforce.peak_project_load(read_table(spark, data_dir, "project_assignments"))
+
+
+
 EMPLOYEES_WITH_DEPARTMENT_SQL = """
 SELECT e.employeeId, e.employeeName, e.departmentId, d.departmentName
 FROM employees e LEFT JOIN departments d ON e.departmentId = d.departmentId
@@ -106,3 +118,29 @@ SELECT 'broadcast' AS strategy, * FROM ({EMPLOYEES_WITH_DEPARTMENT_SQL})
 UNION ALL SELECT 'merge' AS strategy, * FROM ({EMPLOYEES_WITH_DEPARTMENT_SQL})
 UNION ALL SELECT 'shuffle_hash' AS strategy, * FROM ({EMPLOYEES_WITH_DEPARTMENT_SQL})
 """
+
+EMPLOYEE_PROFILES_SQL = """
+SELECT i.employeeId, e.employeeId IS NOT NULL AS listed, coalesce(e.employeeName, a.employeeName) AS employeeName,
+       e.departmentId, d.departmentName, s.salary, a.age, coalesce(p.projects, 0)::BIGINT AS projects
+FROM (SELECT employeeId FROM employees UNION SELECT employeeId FROM salaries
+      UNION SELECT employeeId FROM employee_ages UNION SELECT employeeId FROM project_assignments) i
+LEFT JOIN employees e USING (employeeId)
+LEFT JOIN departments d ON d.departmentId = e.departmentId
+LEFT JOIN salaries s ON s.employeeId = i.employeeId
+LEFT JOIN employee_ages a ON a.employeeId = i.employeeId
+LEFT JOIN (SELECT employeeId, count(DISTINCT projectId) AS projects FROM project_assignments GROUP BY employeeId) p
+       ON p.employeeId = i.employeeId
+WHERE i.employeeId IS NOT NULL
+"""
+
+PEAK_PROJECT_LOAD_SQL = """
+WITH v AS (SELECT employeeId, projectId, startDate, coalesce(endDate, DATE '9999-12-31') AS endDate
+           FROM project_assignments
+           WHERE employeeId IS NOT NULL AND (endDate IS NULL OR endDate >= startDate)),
+     c AS (SELECT s.employeeId, s.day, count(DISTINCT v.projectId)::BIGINT AS n
+           FROM (SELECT DISTINCT employeeId, startDate AS day FROM v) s
+           JOIN v ON v.employeeId = s.employeeId AND s.day BETWEEN v.startDate AND v.endDate
+           GROUP BY s.employeeId, s.day)
+SELECT employeeId, n AS peak_projects, day AS peak_from
+FROM c QUALIFY row_number() OVER (PARTITION BY employeeId ORDER BY n DESC, day) = 1
+"""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -13,11 +11,17 @@ from tidewater.sources.text import _require_path
 # Standard CSV: fields are quoted with double quotes, a quote inside a field is doubled,
 # and text keeps its leading and trailing spaces.
 CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false"}
+               "ignoreTrailingWhiteSpace": "false",
+               # Without a set format Spark guesses, and takes 1990 or a date with trailing text for a date.
+               "dateFormat": "yyyy-MM-dd"}
 
 # Column that receives the raw text of a record that does not fit the declared schema.
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Columns of checked records: whether a record fits its types, and the text of one that does not.
+ACCEPTED = "accepted"
+RAW_RECORD = "raw_record"
+
 
 def _reader(spark: SparkSession):
     # Sub-folders are read too, and their names never become partition columns.
@@ -56,7 +60,7 @@ def scan_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read one of the known exports (``people``, ``organisations``, ``memberships``) typed.
 
     Columns are typed by position with the table's declared schema; fields that do not parse
-    read as null. Use ``load_typed_csv`` to keep such records apart instead.
+    read as null. Use ``load_typed_csv`` to mark such records instead.
     """
     from tidewater import schemas
     declared = {"people": schemas.PEOPLE_CSV, "organisations": schemas.ORGANISATIONS_CSV,
@@ -66,35 +70,33 @@ def scan_csv_typed(spark: SparkSession, path: str, table: str) -> DataFrame:
     return scan_csv_schema(spark, path, declared[table])
 
 
-@dataclass
-class TypedLoad:
-    """A CSV read with a declared schema, split into typed rows and rejected records."""
-
-    rows: DataFrame
-    quarantine: DataFrame
-
-
 def load_typed_csv(spark: SparkSession, path: str, schema: StructType,
-                   required: list[str] | None = None) -> TypedLoad:
-    """Read CSV with a header and a declared schema, keeping bad records apart.
+                   required: list[str] | None = None) -> DataFrame:
+    """Read CSV with a header and a declared schema, marking bad records.
 
-    A record goes to the quarantine when a field does not parse as its declared type or a
-    ``required`` column is empty; the quarantine keeps the record's raw text. Empty text
-    fields read as null. The typed rows carry exactly the declared columns.
+    A record is bad when a field does not parse as its declared type or a ``required`` column is
+    empty. Output: the declared columns, ``accepted``, and ``raw_record``, a bad record's text.
+    Empty text fields read as null.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT_COLUMN, StringType())])
-    # Without a set format Spark guesses, and takes 1990 or a date with trailing text for a date.
-    parsed = (_reader(spark).option("header", "true").option("mode", "PERMISSIVE").option("dateFormat", "yyyy-MM-dd")
+    parsed = (_reader(spark).option("header", "true").option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
               .schema(with_corrupt).csv(_require_path(path)))
-    text_columns = {f.name for f in schema.fields if isinstance(f.dataType, StringType)}
-    parsed = parsed.select(*[F.nullif(F.col(c), F.lit("")).alias(c) if c in text_columns else F.col(c)
-                             for c in parsed.columns])
-    bad = F.col(CORRUPT_COLUMN).isNotNull()
+    columns = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+               for f in schema.fields]
+    accepted = F.col(CORRUPT_COLUMN).isNull()
     for column in required or []:
-        bad = bad | F.col(column).isNull()
-    rows = parsed.where(~bad).drop(CORRUPT_COLUMN)
-    quarantine = parsed.where(bad).select(
-        *[F.col(c) for c in parsed.columns if c != CORRUPT_COLUMN],
-        F.col(CORRUPT_COLUMN).alias("raw_record"))
-    return TypedLoad(rows=rows, quarantine=quarantine)
+        accepted = accepted & F.col(column).isNotNull()
+    text = F.coalesce(CORRUPT_COLUMN, F.to_csv(F.struct(*schema.names), CSV_OPTIONS))
+    return (parsed.select(*columns, CORRUPT_COLUMN).withColumn(ACCEPTED, accepted)
+            .withColumn(RAW_RECORD, F.when(~F.col(ACCEPTED), text)).drop(CORRUPT_COLUMN))
+
+
+def typed_records(raw: DataFrame, types: dict[str, str]) -> DataFrame:
+    """``raw`` text columns cast to ``types``, with ``accepted`` and ``raw_record`` as in ``load_typed_csv``."""
+    typed = {c: F.try_to_date(c, "yyyy-MM-dd") if t == "date" else F.col(c).try_cast(t) for c, t in types.items()}
+    accepted = F.lit(True)
+    for column, value in typed.items():
+        accepted = accepted & (F.col(column).isNull() | value.isNotNull())
+    return raw.select(*[value.alias(c) for c, value in typed.items()], accepted.alias(ACCEPTED),
+                      F.when(~accepted, F.to_csv(F.struct(*types), CSV_OPTIONS)).alias(RAW_RECORD))

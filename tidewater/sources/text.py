@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _require_path(path: str | None) -> str:
@@ -11,15 +12,17 @@ def _require_path(path: str | None) -> str:
     return path
 
 
-def scan_text(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+def without_return(lines: DataFrame) -> DataFrame:
+    """Drop one carriage return from the end of every ``value``."""
+    return lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+
+
+def scan_text(spark: SparkSession, path: str, keep_returns: bool = False) -> DataFrame:
     """Every line of every file under ``path`` as a ``value`` string, blank lines included.
 
-    By default a line ends at a line feed, a carriage return or both, and the terminator is
-    dropped. ``line_sep="\\n"`` ends lines only at line feeds, so a carriage return before
-    one stays in the line. Sub-folders are read too, and no partition columns are added.
-    Large files are split across tasks.
+    Only a line feed ends a line. One carriage return before it is dropped unless
+    ``keep_returns`` is set; others stay in the line. Sub-folders are read too, and no
+    partition columns are added. Large files are split across tasks.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if line_sep is not None:
-        reader = reader.option("lineSep", line_sep)
-    return reader.text(_require_path(path))
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(_require_path(path))
+    return lines if keep_returns else without_return(lines)

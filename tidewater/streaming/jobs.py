@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators import words
 from tidewater.schemas import FAV_RECORD
-from tidewater.streaming.sinks import stream_append, stream_snapshot
+from tidewater.streaming.sinks import stream_append, stream_result
 from tidewater.streaming.sources import stream_json_files, stream_lines
 
 
@@ -40,7 +40,7 @@ def fav_number_counts(spark: SparkSession, source: str, table: str, checkpoint:
                       trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Running count of records per ``favNumber`` (null is one group), published after each batch."""
     counts = running_count(stream_json_files(spark, source, FAV_RECORD, max_files), "favNumber")
-    return stream_snapshot(counts, table, checkpoint, trigger)
+    return stream_result(counts, table, checkpoint, trigger)
 
 
 def fav_stream_fan_out(spark: SparkSession, source: str, sink: str, table: str, feed_checkpoint: str,
@@ -70,4 +70,27 @@ def stream_word_counts(spark: SparkSession, source: str, table: str, checkpoint:
     """
     lines = stream_lines(spark, source, max_files)
     tokens = words.tokenize(lines).withColumnRenamed("word", "value")
-    return stream_snapshot(running_count(tokens, "value"), table, checkpoint, trigger)
+    return stream_result(running_count(tokens, "value"), table, checkpoint, trigger)
+
+
+def stream_vocabulary_size(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Running ``vocabulary_size`` of the arriving text files, published as one number after each batch.
+
+    The state holds every distinct token once, so repeated lines and files change nothing.
+    """
+    tokens = words.vocabulary_tokens(stream_lines(spark, source, max_files, keep_returns=True))
+    return stream_result(running_count(tokens, "word"), table, checkpoint, trigger,
+                         summary=lambda counts: counts.agg(F.count(F.lit(1)).alias("vocabulary_size")))
+
+
+def latest_favourites(records: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Latest favourite number and name of every id, as ``(id, favNumber, name, file_time)``.
+
+    ``records`` is a stream with these columns and ``file_name``. The record with the greatest
+    ``file_time`` counts, whenever it arrives; ties go to the last file name, then the greatest
+    number, then the last name, nulls lowest. Records without an id are left out.
+    """
+    newest = F.max(F.struct("file_time", "file_name", "favNumber", "name")).alias("newest")
+    latest = records.where(F.col("id").isNotNull()).groupBy("id").agg(newest)
+    return stream_result(latest.select("id", "newest.favNumber", "newest.name", "newest.file_time"), table, checkpoint, trigger)

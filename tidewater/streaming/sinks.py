@@ -1,17 +1,18 @@
-"""Streaming sinks: appended row feeds and published snapshots of running results."""
+"""Streaming sinks: appended row feeds and published tables of running results."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.sources.files import exists, remove, rename
+
 # Run until everything that has arrived is processed, then stop; the next start resumes.
 AVAILABLE_NOW = {"availableNow": True}
 
-# Column of a published snapshot table naming the micro-batch that wrote each snapshot.
-SNAPSHOT_BATCH = "batch"
-
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str | None):
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or AVAILABLE_NOW))
@@ -29,33 +30,33 @@ def stream_append(stream: DataFrame, sink: str, checkpoint: str, trigger: dict |
             .start(sink))
 
 
-def _publisher(table: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(SNAPSHOT_BATCH, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SNAPSHOT_BATCH).parquet(table))
+def _publisher(table: str, summary: Callable[[DataFrame], DataFrame]):
+    table = table.rstrip("/")
+    published = False
+
+    def publish(batch: DataFrame, _: int) -> None:
+        nonlocal published
+        spark, mark = batch.sparkSession, uuid.uuid4().hex[:12]
+        summary(batch).write.parquet(f"{table}.next-{mark}")
+        replaces = exists(spark, table)
+        if replaces:
+            rename(spark, table, f"{table}.before-{mark}")
+        rename(spark, f"{table}.next-{mark}", table)
+        if published:
+            remove(spark, f"{table}.before-{mark}")
+        published = True
     return publish
 
 
-def stream_snapshot(result: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                    name: str | None = None) -> StreamingQuery:
-    """Publish the complete running result to ``table`` after every micro-batch.
+def stream_result(result: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
+                  name: str | None = None, summary: Callable[[DataFrame], DataFrame] = lambda df: df) -> StreamingQuery:
+    """Replace the Parquet table at ``table`` by the complete running result after every micro-batch.
 
-    Each batch writes its snapshot as its own partition of ``table`` (a retried batch
-    replaces only its own partition), so readers always find a whole snapshot:
-    ``latest_snapshot`` reads the newest one. The running state itself lives in the
-    checkpoint.
+    ``summary`` turns the running result into what is published. Each result is written beside
+    the table and put in its place by renaming, so a plain read of ``table`` finds one whole
+    result, and a retried batch publishes the same rows again. The tables replaced are removed
+    if this query wrote them since it was started; what stood there before the start is kept
+    beside the table as ``<table>.before-<mark>``. The running state lives in the checkpoint.
     """
     return (_writer(result, checkpoint, trigger, name).outputMode("complete")
-            .foreachBatch(_publisher(table)).start())
-
-
-def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
-    """The newest complete snapshot published to ``table`` by ``stream_snapshot``.
-
-    The newest batch id is looked up first (one value, from the partition column), so the
-    read is pruned to that one partition however many snapshots the table holds.
-    """
-    snapshots = spark.read.parquet(table)
-    newest = snapshots.select(SNAPSHOT_BATCH).agg(F.max(SNAPSHOT_BATCH)).first()[0]
-    return snapshots.where(F.col(SNAPSHOT_BATCH) == F.lit(newest)).drop(SNAPSHOT_BATCH)
+            .foreachBatch(_publisher(table, summary)).start())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tidewater.sources.text import without_return
+
 
 def stream_json_files(spark: SparkSession, path: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,13 +21,15 @@ def stream_json_files(spark: SparkSession, path: str, schema: StructType,
     return reader.json(path)
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 keep_returns: bool = False) -> DataFrame:
     """Unbounded ``value`` table of the lines of text files arriving in ``path``.
 
-    A line ends at a line feed, a carriage return or both; the terminator is dropped and
-    blank lines are empty strings.
+    Lines end as in ``scan_text``: at line feeds only, without one carriage return before it
+    unless ``keep_returns`` is set. Blank lines are empty strings.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path)
+    lines = reader.text(path)
+    return lines if keep_returns else without_return(lines)
