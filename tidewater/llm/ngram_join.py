@@ -24,6 +24,7 @@ from tidewater.llm.words import hashed_words, windows
 
 BLOCK_DOCS = 4_096  # 12 bits number the documents of a block, 52 bits are left for a hash
 CHUNK = 400
+SALTS = 64
 
 
 def _packed(df: DataFrame, n: int, ranges: int) -> DataFrame:
@@ -126,6 +127,17 @@ def _clusters(texts: DataFrame) -> DataFrame:
     return components(ties.unionByName(found.where("gram is null").select("a", "b")))
 
 
+def _chunk_counts(clusters: DataFrame) -> DataFrame:
+    """``(id, cluster, chunks)``: into how many chunks each text's cluster is cut.
+
+    The counts meet the ids alone, before the n-grams are there. Ids of a large cluster are dealt over ``SALTS`` keys.
+    """
+    large = clusters.groupBy("root").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")).where("chunks > 1")
+    salted = large.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return (clusters.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(salted, ["root", "salt"], "left")
+            .select(F.col("node").alias("id"), F.col("root").alias("cluster"), F.coalesce("chunks", F.lit(1)).alias("chunks")))
+
+
 _JOINED = "id bigint, root bigint"
 
 
@@ -146,10 +158,8 @@ def _join(table: pa.Table, percent: int) -> pa.Table:
 
 def _similar(texts: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the texts which similar pairs connect."""
-    placed = saved(texts.join(_clusters(texts).select(F.col("node").alias("id"), F.col("root").alias("cluster")), "id"), "clusters")
-    counted = placed.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks"))
-    members = placed.join(counted, "cluster")
-    bins = max(1, placed.count() // CHUNK)
+    members = saved(texts.join(_chunk_counts(_clusters(texts)), "id"), "clusters")
+    bins = max(1, members.count() // CHUNK)
     chunk = F.when(F.col("id") == F.col("cluster"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
     # Small clusters share a group. The cluster's first document is in every chunk of a large one.
