@@ -162,4 +162,5 @@ def _pieces(chunks: DataFrame, chunk_chars: int) -> DataFrame:
 
 
 def _joined(parts: str) -> Column:
-    return F.aggregate(parts, F.lit(b""), lambda joined, part: F.concat(joined, part["ids"]))
+    # By way of text: an aggregate would copy what it has so far for every part.
+    return F.unhex(F.array_join(F.transform(parts, lambda part: F.hex(part["ids"])), ""))
