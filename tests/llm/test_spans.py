@@ -44,6 +44,8 @@ def test_disguised_identifiers_map_back_to_the_source():
     cases = {
         "write jo.hn (at) mail [dot] example dot com now": ("email", "jo.hn (at) mail [dot] example dot com"),
         "john at example dot com": ("email", "john at example dot com"),
+        "john at mail.example dot com": ("email", "john at mail.example dot com"),
+        "ask john {at} example.com": ("email", "john {at} example.com"),
         "call plus four nine one five one two three four five six seven, ok": ("phone", "plus four nine one five one two three four five six seven"),
         "x ｊohn@exаmple.com": ("email", "ｊohn@exаmple.com"),
         "pay four two 42 four two 4242 4242 4242.": ("card", "four two 42 four two 4242 4242 4242"),
@@ -51,6 +53,12 @@ def test_disguised_identifiers_map_back_to_the_source():
     for text, (kind, source) in cases.items():
         assert [(k, text[a:b], plain) for k, a, b, plain in pii.find(text)] == [(kind, source, False)]
     assert pii.find("we met at noon, one or two of us, and put a dot there") == []
+    assert pii.find("put a dot there and look at example.com") == []
+
+
+def test_long_runs_take_linear_time():
+    text = "(at)" + " " * 500_000 + "dot " + "a@b.cd one two " * 5_000
+    assert len(pii.find(text)) == 5_000
 
 
 def test_odd_rows_and_masking(spark):

@@ -36,9 +36,9 @@ INVISIBLE = "­​‌‍⁠﻿"
 _ANY_CASE = "|".join(form for word in DIGIT_WORDS for form in (word, word.capitalize(), word.upper()))
 _DIGIT_WORD = re.compile(_ANY_CASE)
 _SPELLED = re.compile(rf"(?:(?:plus|Plus|PLUS)[ -]+)?(?:{_ANY_CASE})(?:[ -]+(?:{_ANY_CASE}|[0-9]+)\b)+")
-_BRACKETED = re.compile(r"\s*[\[({<]\s*(at|dot)\s*[\])}>]\s*", re.IGNORECASE)
-_SPACED = re.compile(r"(?<=[A-Za-z0-9])\s+(?:(at)(?=\s+[A-Za-z0-9-]+(?:\s+dot\s+|\.)[A-Za-z0-9])|(dot))\s+(?=[A-Za-z0-9])",
-                     re.IGNORECASE)
+_BRACKETED = re.compile(r"[\[({<]\s*(at|dot)\s*[\])}>]\s*", re.IGNORECASE)
+# A bare "at" counts only with a spelled "dot" behind it: "look at example.com" is no address.
+_SPACED = re.compile(r"(?<=[A-Za-z0-9])\s+(?:at(?=\s+[A-Za-z0-9.-]+\s+dot\s+[A-Za-z0-9])|dot)\s+(?=[A-Za-z0-9])", re.IGNORECASE)
 _ODD_CHARACTER = re.compile(f"[{''.join(LOOK_ALIKES)}{INVISIBLE}！-～]|(?![0-9])\\d")
 
 
@@ -82,10 +82,15 @@ DETECTORS = {"email": emails, "ip": ips, "card": cards, "phone": phones}
 
 def rewrites(text: str) -> list[tuple[int, int, str]]:
     """Where the text is disguised: (start, end, what it stands for), ordered and disjoint."""
-    found = []
-    if "dot" in text or "DOT" in text or "Dot" in text or "(at)" in text or "[at]" in text:
-        for m in (*_BRACKETED.finditer(text), *_SPACED.finditer(text)):
-            found.append((*m.span(), "@" if "at" in m.group().lower() else "."))
+    found, done = [], 0
+    for m in _BRACKETED.finditer(text):
+        start = m.start()
+        while start > done and text[start - 1].isspace():
+            start -= 1
+        found.append((start, m.end(), "@" if m[1].lower() == "at" else "."))
+        done = m.end()
+    if "dot" in text.lower():
+        found += [(*m.span(), "@" if "at" in m.group().lower() else ".") for m in _SPACED.finditer(text)]
     for run in _SPELLED.finditer(text):
         digits = [(*m.span(), DIGIT_WORDS[m.group().lower()]) for m in _DIGIT_WORD.finditer(text, *run.span())]
         if run.group()[:4].lower() == "plus":
@@ -133,10 +138,11 @@ def disguised(text: str) -> Iterator[tuple[str, int, int]]:
 
 def find(text: str) -> list[Span]:
     """All spans of one text; a disguised one that touches a plain span of its kind is left out."""
-    spans = [(kind, *span, True) for kind, detect in DETECTORS.items() for span in detect(text)]
-    known = list(spans)
+    plain = {kind: list(detect(text)) for kind, detect in DETECTORS.items()}
+    spans = [(kind, *span, True) for kind, own in plain.items() for span in own]
     for kind, start, end in disguised(text):
-        if not any(kind == k and start < e and s < end for k, s, e, _ in known):
+        before = bisect.bisect_left(plain[kind], (end,))  # plain spans are in order and disjoint
+        if not before or plain[kind][before - 1][1] <= start:
             spans.append((kind, start, end, False))
     return spans
 
