@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(b for b in range(128) if not chr(b).isalnum())
-BLOCK = 1 << 22
+BLOCK = 1 << 18  # the tables and sums for a block fit the processor's cache
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -34,7 +34,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 @functools.cache
 def _powers() -> tuple[np.ndarray, np.ndarray]:
     inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
-    up, down = np.full(2 * BLOCK, _BASE), np.full(2 * BLOCK, inverse)
+    up, down = np.full(BLOCK, _BASE), np.full(BLOCK, inverse)
     up[0] = down[0] = 1
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
