@@ -158,7 +158,8 @@ def _join(table: pa.Table, percent: int) -> pa.Table:
 
 def _similar(texts: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that connect exactly the texts which similar pairs connect."""
-    members = saved(texts.join(_chunk_counts(_clusters(texts)), "id"), "clusters")
+    # The counts are written out first, so Spark knows their size and need not move the n-grams for a short list.
+    members = saved(texts.join(saved(_chunk_counts(_clusters(texts)), "chunks"), "id"), "clusters")
     bins = max(1, members.count() // CHUNK)
     chunk = F.when(F.col("id") == F.col("cluster"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")))
