@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, pii
 from tidewater.llm.components import saved
-from tidewater.llm.decontamination import contaminated
+from tidewater.llm.decontamination import contaminated, enough
 from tidewater.llm.ngram_join import near_duplicates
 from tidewater.llm.queries import with_toxicity
 from tidewater.session import fresh_dir
@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that hold no passage of a benchmark item."""
-    return without(docs, contaminated(docs, read_table(spark, data_dir, "benchmark")))
+    """Keep the documents that hold no benchmark item and no long passage of one."""
+    return without(docs, enough(contaminated(docs, read_table(spark, data_dir, "benchmark"))))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
