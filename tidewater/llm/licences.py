@@ -1,12 +1,14 @@
 """Licence statements in texts.
 
-Lines and paragraphs are compared with licence templates by the Dice coefficient of their word
-bigrams. Two sets of very different size cannot be alike, so most templates are ruled out by size.
+Lines and paragraphs, then stretches inside them, are compared with licence templates by the Dice
+coefficient of their word bigrams. Two sets of very different size cannot be alike, so most templates are ruled out by size.
 """
 
 from __future__ import annotations
 
+import bisect
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -68,12 +70,58 @@ def best_template(text: str, templates: list[tuple[str, frozenset]], threshold:
     return best
 
 
+def is_free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether a span meets none of those taken, which are in order and disjoint."""
+    after = bisect.bisect_left(taken, (end,))
+    return not after or taken[after - 1][1] <= start
+
+
+def stretches(text: str, templates: list[tuple[str, frozenset]], threshold: float) -> list[tuple[float, str, int, int]]:
+    """Stretches of words that are like a template, as (Dice coefficient, licence, start, end), in text
+    order; of overlapping ones that with the most bigrams in common.
+
+    The best stretch begins and ends with bigrams of the template, so only those are tried.
+    """
+    words = list(_WORD.finditer(text))
+    lower = [m.group().lower() for m in words]
+    pairs = list(zip(lower[:-1], lower[1:], strict=True))
+    users, places = defaultdict(list), [[] for _ in templates]
+    for k, (_, wanted) in enumerate(templates):
+        for pair in wanted:
+            users[pair].append(k)
+    for i, pair in enumerate(pairs):
+        if pair in users:
+            for k in users[pair]:
+                places[k].append(i)
+    found = []
+    for k, (name, wanted) in enumerate(templates):
+        least, most = threshold * len(wanted) / (2 - threshold), (2 - threshold) * len(wanted) / threshold
+        for n, first in enumerate(places[k]):
+            stop = bisect.bisect_right(places[k], first + 2 * most)  # repeated bigrams count once
+            if stop - n < least:
+                continue
+            own, at = set(), first
+            for last in places[k][n:stop]:
+                own.update(pairs[at:last + 1])
+                at = last + 1
+                common = len(own & wanted)
+                score = 2 * common / (len(own) + len(wanted))
+                if score >= threshold:
+                    found.append((common, score, -k, name, words[first].start(), words[last + 1].end()))
+    kept, taken = [], []
+    for _, score, _, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], -f[2], f[4])):
+        if is_free(taken, start, end):
+            bisect.insort(taken, (start, end))
+            kept.append((score, name, start, end))
+    return sorted(kept, key=lambda f: f[2])
+
+
 def licences(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8,
              templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """``(id_col, licences)``: the licence statements of every row's text, in text order.
 
     Each has the licence, its Dice coefficient, and its offsets in characters (the end is exclusive).
-    A paragraph that matches as a whole is reported once, else its matching lines are. Null and
+    A paragraph that matches as a whole is reported once, else its matching lines are, and statements inside longer lines or across lines. Null and
     empty texts have none. Other columns are left out.
     """
     known = [(name, bigrams(text)) for name, text in templates]
@@ -93,6 +141,10 @@ def licences(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", thre
                 for part in parts:
                     if best := best_template(part.group(), known, threshold):
                         found[i].append({"licence": best[1], "dice": best[0], "start": part.start(), "end": part.end()})
+            whole = [(f["start"], f["end"]) for f in found[i]]
+            found[i] += [{"licence": name, "dice": score, "start": start, "end": end} for score, name, start, end in stretches(texts[i], known, threshold)
+                         if is_free(whole, start, end)]
+            found[i].sort(key=lambda f: f["start"])
         return [found]
 
     return map_texts(df, id_col, text_col, "licences array<struct<licence: string, dice: double, start: int, end: int>>", rows)
