@@ -56,6 +56,12 @@ def test_disguised_identifiers_map_back_to_the_source():
     assert pii.find("put a dot there and look at example.com") == []
 
 
+def test_disguised_identifiers_may_hold_plain_ones():
+    text = "ask jane [dot] doe@example.com now"
+    assert [(text[a:b], plain) for _, a, b, plain in pii.find(text)] == [("doe@example.com", True), ("jane [dot] doe@example.com", False)]
+    assert pii.mask(text) == "ask [email] now"
+
+
 def test_long_runs_take_linear_time():
     text = "(at)" + " " * 500_000 + "dot " + "a@b.cd one two " * 5_000
     assert len(pii.find(text)) == 5_000

@@ -137,12 +137,12 @@ def disguised(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def find(text: str) -> list[Span]:
-    """All spans of one text; a disguised one that touches a plain span of its kind is left out."""
+    """All spans of one text; a disguised one is left out if it does not reach beyond the plain spans of its kind that it meets."""
     plain = {kind: list(detect(text)) for kind, detect in DETECTORS.items()}
     spans = [(kind, *span, True) for kind, own in plain.items() for span in own]
     for kind, start, end in disguised(text):
         before = bisect.bisect_left(plain[kind], (end,))  # plain spans are in order and disjoint
-        if not before or plain[kind][before - 1][1] <= start:
+        if not before or plain[kind][before - 1][1] < end or plain[kind][before - 1][0] > start:
             spans.append((kind, start, end, False))
     return spans
 
