@@ -5,16 +5,20 @@ Each takes ``(spark, data_dir)``, works on its whole table and returns one DataF
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import bpe, languages, packing, pii, secret_scan, toxicity
+from tidewater.llm import bpe, languages, merkle, packing, pii, secret_scan, toxicity
 from tidewater.llm.batches import sampled
 from tidewater.llm.components import saved
 from tidewater.llm.cosine_join import near_vectors
 from tidewater.llm.decontamination import contaminated
 from tidewater.llm.licences import licences
 from tidewater.llm.ngram_join import near_duplicates
+from tidewater.llm.ranked_search import best_texts
+from tidewater.llm.shards import balanced_shards
 from tidewater.llm.spans import count_plain, plain, written
 from tidewater.tables import read_table
 
@@ -95,3 +99,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     model = languages.train(documents.where(~held_out))
     return languages.identify(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in the Merkle manifest of the table, with a trial of its proof.
+
+    In a third of the documents (by a checksum of the id) the text is folded to lower case before the
+    root is recomputed: ``verified`` is then false unless the text had no capital letter.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    rest = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf = merkle.record_digest(*rest, F.col("text"))
+    leaves = documents.select("doc_id", "lang", leaf.alias("leaf"), F.when(changed, merkle.record_digest(*rest, lower)).alias("presented"))
+    found = merkle.proofs(leaves, "lang", "doc_id").withColumn("folded_root", merkle.folded(F.coalesce("presented", "leaf"), F.col("steps")))
+    return found.select("doc_id", "leaf", "subroot", "root", merkle.siblings_digest("steps").alias("proof_sha256"), "folded_root",
+                        (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of 16 and its slot there. Shards have equal row counts, and documents with
+    the same text stand together where that allows it. ``size`` is the text's bytes and one."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.md5("text").alias("link"))
+    return balanced_shards(documents, "doc_id", "link").select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best, with their rank and score."""
+    return best_texts(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
