@@ -83,10 +83,18 @@ def test_job_rankings(world):
     assert sorted(rows(orgs.approx_job_headcounts(staff))) == [("Clerk", 2), ("Smith", 1)]
 
 
-def test_competition_rank_shares_ties(spark):
-    from tidewater.operators.ranking import competition_rank
+def test_rank_lookup_shares_ties(spark):
+    from tidewater.operators.ranking import rank_lookup
     df = spark.createDataFrame([("a", 5), ("b", 5), ("c", 3), ("d", 9)], "k string, m long")
-    assert sorted(rows(competition_rank(df, "m", "r").select("k", "r"))) == [("a", 2), ("b", 2), ("c", 4), ("d", 1)]
+    assert sorted(rows(rank_lookup(df, "m", "r"))) == [(3, 4), (5, 2), (9, 1)]
+
+
+def test_rankings_from_job_places_match_staff(world):
+    staff, places = orgs.staff(*world), orgs.job_places(*world)
+    assert sorted(rows(places)) == [("Clerk", "O1", "Tools"), ("Clerk", "O2", "Tools"), ("Smith", "O3", None)]
+    for ranking in (orgs.top_jobs_by_organisations, orgs.top_jobs_by_industries, orgs.most_diverse_industry):
+        assert rows(ranking(places)) == rows(ranking(staff))
+    assert rows(orgs.combined_job_ranking(staff, places=places)) == rows(orgs.combined_job_ranking(staff))
 
 
 def test_email_domains_fold_case(spark):

@@ -48,6 +48,13 @@ def test_combined_ranking_never_sorts_all_jobs_in_one_task(spark, small):
     assert "EvalPython" not in plan
 
 
+def test_jobs_are_measured_without_copying_staff_rows(spark, small):
+    from tidewater.operators.organisations import job_measures
+    assert "Expand" not in physical_plan(job_measures(organisations.staff(spark, small)))
+    assert "Expand" not in physical_plan(organisations.top_jobs_by_industries(spark, small))
+    assert "Expand" not in physical_plan(organisations.most_diverse_industry(spark, small))
+
+
 def _exchanges(plan):
     return [line.strip() for line in plan.splitlines() if "Exchange hashpartitioning" in line]
 

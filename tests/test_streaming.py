@@ -1,8 +1,12 @@
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.conftest import rows
 from tidewater.operators import words
-from tidewater.streaming import jobs
+from tidewater.streaming import jobs, read_published
+from tidewater.streaming.published import Publisher, latest_version
 
 
 def _write_json(folder, name, records):
@@ -20,12 +24,12 @@ def test_feed_and_counts_survive_a_restart(spark, tmp_path):
     feed_cp, counts_cp = str(tmp_path / "feed_cp"), str(tmp_path / "counts_cp")
     for query in jobs.fav_stream_fan_out(spark, str(source), sink, table, feed_cp, counts_cp):
         query.awaitTermination()
-    assert sorted(rows(spark.read.parquet(table)), key=str) == sorted([(7, 1), (None, 2)], key=str)
+    assert sorted(rows(read_published(spark, table)), key=str) == sorted([(7, 1), (None, 2)], key=str)
     _write_json(source, "fav_2.json", second)
     _write_json(source, "fav_1_resent.json", first)
     jobs.fav_number_counts(spark, str(source), table, counts_cp).awaitTermination()
     jobs.fav_records_feed(spark, str(source), sink, feed_cp).awaitTermination()
-    assert sorted(rows(spark.read.parquet(table)), key=str) == sorted(
+    assert sorted(rows(read_published(spark, table)), key=str) == sorted(
         [(7, 3), (None, 4), (2147483647, 1)], key=str)
     fed = spark.read.parquet(sink)
     assert fed.count() == 8
@@ -44,7 +48,7 @@ def test_stream_word_counts_equal_batch_counts(spark, tmp_path):
     jobs.stream_word_counts(spark, str(source), table, checkpoint).awaitTermination()
     lines = spark.createDataFrame([("Sed sed  x",), ("",), ("   ",), (" lead, Sed",)], "value string")
     expected = sorted(rows(words.word_count_raw(lines)))
-    assert sorted(rows(spark.read.parquet(table))) == expected
+    assert sorted(rows(read_published(spark, table))) == expected
 
     sink, feed_cp = str(tmp_path / "line_sink"), str(tmp_path / "line_cp")
     jobs.text_lines_feed(spark, str(source), sink, feed_cp).awaitTermination()
@@ -60,7 +64,7 @@ def test_small_batches_give_the_same_counts(spark, tmp_path):
     query = jobs.fav_number_counts(spark, str(source), table, checkpoint, max_files=2)
     query.awaitTermination()
     assert len(query.recentProgress) >= 3
-    assert sorted(rows(spark.read.parquet(table))) == [(0, 9), (1, 6)]
+    assert sorted(rows(read_published(spark, table))) == [(0, 9), (1, 6)]
 
 
 def test_files_landing_while_running_are_read_once(spark, tmp_path):
@@ -85,7 +89,7 @@ def test_files_landing_while_running_are_read_once(spark, tmp_path):
     assert got == sorted([(i, i, f"n{i}") for i in range(4)] * 2 + [(4, 4, "n4")])
 
 
-def test_published_table_is_replaced(spark, tmp_path):
+def test_published_counts_follow_every_start(spark, tmp_path):
     source = tmp_path / "incoming"
     source.mkdir()
     table, checkpoint = tmp_path / "published" / "counts", str(tmp_path / "cp")
@@ -95,10 +99,7 @@ def test_published_table_is_replaced(spark, tmp_path):
         query = jobs.fav_number_counts(spark, str(source), str(table), checkpoint, max_files=1)
         query.awaitTermination()
         assert len(query.recentProgress) >= 3
-        assert sorted(rows(spark.read.parquet(str(table)))) == [(i, start + 1) for i in range(3)]
-    # Beside the table lies only what stood there when the job was started again.
-    others = [f.name for f in table.parent.iterdir() if not f.name.startswith(".") and f != table]
-    assert len(others) == 2 and all(name.startswith("counts.before-") for name in others)
+        assert sorted(rows(read_published(spark, str(table)))) == [(i, start + 1) for i in range(3)]
 
 
 def test_stream_vocabulary_only_grows_by_new_tokens(spark, tmp_path):
@@ -109,7 +110,7 @@ def test_stream_vocabulary_only_grows_by_new_tokens(spark, tmp_path):
     for name, text in [("a", b"One two, TWO\n\n"), ("b", b"two one\n"), ("c", b"two\r\nthree!\n   \n")]:
         (source / f"{name}.txt").write_bytes(text)
         jobs.stream_vocabulary_size(spark, str(source), table, checkpoint).awaitTermination()
-        sizes += rows(spark.read.parquet(table))
+        sizes += rows(read_published(spark, table))
     # one, two and the empty token; nothing new; then three, and two with its carriage return.
     assert sizes == [(3,), (3,), (5,)]
 
@@ -124,8 +125,58 @@ def test_latest_favourite_is_by_time_not_by_arrival(spark, tmp_path):
             "file_name", "file_time", "cast(id as bigint) id", "cast(favNumber as int) favNumber", "cast(name as string) name"
         ).write.mode("append").parquet(source)
         jobs.latest_favourites(spark.readStream.schema(schema).parquet(source), table, checkpoint).awaitTermination()
-        return sorted(rows(spark.read.parquet(table).select("id", "favNumber", "name")))
+        return sorted(rows(read_published(spark, table).select("id", "favNumber", "name")))
 
     assert deliver(("b", 2, 1, 7, "'x'"), ("b", 2, "null", 7, "'x'")) == [(1, 7, "x")]
     assert deliver(("a", 1, 1, 9, "'old'"), ("a", 1, 2, "null", "null")) == [(1, 7, "x"), (2, None, None)]
     assert deliver(("c", 2, 1, "null", "'y'"), ("c", 2, 1, 3, "null")) == [(1, 3, None), (2, None, None)]
+
+
+def test_readers_never_find_a_gap(spark, tmp_path):
+    source, table = tmp_path / "incoming", str(tmp_path / "counts")
+    source.mkdir()
+    for i in range(20):
+        _write_json(source, f"f{i:02}.json", [{"id": k, "favNumber": k, "name": "n"} for k in range(5)])
+    query = jobs.fav_number_counts(spark, str(source), table, str(tmp_path / "cp"), max_files=1)
+    seen = []
+    while query.isActive:
+        if seen or latest_version(spark, table):
+            seen.append(read_published(spark, table).agg(F.sum("count")).first()[0])
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 20 and len(set(seen)) > 3
+    # Each read sees one whole version: every file brings five records.
+    assert seen == sorted(seen) and {n % 5 for n in seen} == {0}
+    assert sorted(rows(read_published(spark, table))) == [(k, 20) for k in range(5)]
+
+
+def test_one_changed_key_rewrites_one_bucket(spark, tmp_path):
+    source, table, checkpoint = tmp_path / "incoming", str(tmp_path / "counts"), str(tmp_path / "cp")
+    source.mkdir()
+    _write_json(source, "a.json", [{"id": 1, "favNumber": n, "name": "n"} for n in [*range(200), None]])
+    jobs.fav_number_counts(spark, str(source), table, checkpoint).awaitTermination()
+    before = latest_version(spark, table)
+    _write_json(source, "b.json", [{"id": 1, "favNumber": None, "name": "n"}])
+    jobs.fav_number_counts(spark, str(source), table, checkpoint).awaitTermination()
+    after = latest_version(spark, table)
+    assert len(before.folders) == 16 and sum(before.folders[b] != after.folders[b] for b in before.folders) == 1
+    assert dict(rows(read_published(spark, table))) == dict.fromkeys(range(200), 1) | {None: 2}
+
+
+def test_a_new_checkpoint_starts_afresh_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    source, table = str(tmp_path / "records"), str(tmp_path / "counts")
+    spark.range(5).write.parquet(source)
+
+    def run(checkpoint, number=None):
+        def publish(batch, own):
+            publisher(batch, own if number is None else number)
+        publisher = Publisher(table, keep_seconds=0).update(["id"], 4)
+        counts = jobs.running_count(spark.readStream.schema("id long").parquet(source), "id")
+        counts.writeStream.option("checkpointLocation", str(tmp_path / checkpoint)).trigger(availableNow=True).outputMode("update").foreachBatch(publish).start().awaitTermination()
+        return sorted(rows(read_published(spark, table)))
+
+    assert run("a") == [(i, 1) for i in range(5)]
+    spark.range(3).write.mode("append").parquet(source)
+    assert run("a", number=0) == [(i, 1) for i in range(5)]
+    assert run("b") == [(i, 1 + (i < 3)) for i in range(5)]
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, str(tmp_path / "nothing"))

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import rows
-from tidewater.functions.text import clean_words, space_split, strip_marks_lower
+from tidewater.functions.text import space_split, strip_marks_lower
 from tidewater.operators import words
 from tidewater.plans.text import count_distinct_words
 
@@ -46,7 +46,7 @@ def test_strip_marks_lower_changes_only_marks_and_case(spark):
 def test_clean_words_drop_junk_and_fold_case(spark):
     # Made-up line: an apostrophe, a combining accent, digits, a superscript and a Roman numeral letter.
     df = spark.createDataFrame([("Bob's  CAFÉ, 42x² Ⅷ -- \t Ünï",)], "value string")
-    assert df.select(clean_words(F.col("value"))).first()[0] == ["bobs", "cafe", "42x²", "ünï"]
+    assert [r.word for r in words.cleaned_words(df).collect()] == ["bobs", "cafe", "42x²", "ünï"]
 
 
 def test_word_counts_sum_to_token_count(spark):
@@ -129,10 +129,8 @@ def python_clean_words(line: str) -> list[str]:
 @given(st.lists(st.text(alphabet="aZé́'’-.,!? \t1²Ⅻ ß", max_size=12), min_size=1, max_size=15))
 def test_clean_words_match_python_model(spark, lines):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "i int, value string")
-    got = [r.w for r in df.select("i", clean_words(F.col("value")).alias("w")).orderBy("i").collect()]
-    assert got == [python_clean_words(v) for v in lines]
-    exploded = sorted(r.word for r in words.cleaned_words(df).collect())
-    assert exploded == sorted(w for v in lines for w in python_clean_words(v))
+    got = sorted((r.i, r.word) for r in words.cleaned_words(df, keep=["i"]).collect())
+    assert got == sorted((i, w) for i, v in enumerate(lines) for w in python_clean_words(v))
 
 
 def test_top_words_do_not_depend_on_partitioning(spark):

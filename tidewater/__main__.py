@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tidewater.plans import numbers, organisations, people, school, text, workforce
+from tidewater.plans import deliveries, numbers, organisations, people, profiles, school, text, workforce
 
-_MODULES = (text, numbers, people, workforce, school, organisations)
+_MODULES = (text, numbers, people, workforce, school, organisations, deliveries, profiles)
 
 
 def jobs() -> dict[str, object]:

@@ -38,8 +38,3 @@ def strip_marks_lower(value: Column) -> Column:
 def clean_text(value: Column) -> Column:
     """Delete every junk character, then lowercase."""
     return F.lower(F.regexp_replace(value, JUNK_PATTERN, ""))
-
-
-def clean_words(value: Column) -> Column:
-    """Array of cleaned words: cleaned text split on whitespace runs, empty pieces dropped."""
-    return F.filter(F.split(clean_text(value), WHITESPACE_RUN), lambda word: word != "")

@@ -1,4 +1,4 @@
-"""Join strategy helpers: a broadcast bounded by a row count, and hinted joins."""
+"""Joins under a named strategy, with a check that the plan follows it."""
 
 from __future__ import annotations
 

@@ -71,12 +71,15 @@ def listed_people(people: DataFrame, memberships: DataFrame, organisations: Data
     return counts.join(organisations.select("org_id"), "org_id", "left_semi")
 
 
-def most_widespread_jobs(people: DataFrame, memberships: DataFrame, organisations: DataFrame, k: int = 10) -> DataFrame:
-    """``top_jobs_by_organisations`` straight from the links: each organisation meets its jobs, not its people."""
+def job_places(people: DataFrame, memberships: DataFrame, organisations: DataFrame) -> DataFrame:
+    """``(job_title, org_id, industry)``: every job at every organisation once, straight from the links.
+
+    Each organisation meets its jobs, not its people, so one with very many people is no burden.
+    The job rankings by organisations and industries take these rows as well as those of ``staff``.
+    """
     holders = people.where(F.col("job_title").isNotNull()).select("person_id", "job_title")
     jobs = _known_links(memberships, holders).select("job_title", "org_id").distinct()
-    found = jobs.join(organisations.select("org_id"), "org_id", "left_semi")
-    return top_k(found.groupBy("job_title").agg(F.count(F.lit(1)).alias("organisations")), "organisations", "job_title", k)
+    return jobs.join(organisations.select("org_id", "industry"), "org_id").select("job_title", "org_id", "industry")
 
 
 def unmatched_memberships(people: DataFrame, memberships: DataFrame, organisations: DataFrame) -> DataFrame:
@@ -153,22 +156,27 @@ def most_diverse_industry(staff_rows: DataFrame) -> DataFrame:
     return top_k(per_industry, "jobs", "industry", 1).select("industry", "jobs")
 
 
-def job_measures(staff_rows: DataFrame) -> DataFrame:
-    """``(job_title, people, organisations, industries)`` for every non-null job title."""
-    return (staff_rows.where(F.col("job_title").isNotNull())
-            .groupBy("job_title")
-            .agg(F.count_distinct("person_id").cast("bigint").alias("people"),
-                 F.count_distinct("org_id").cast("bigint").alias("organisations"),
-                 F.count_distinct("industry").cast("bigint").alias("industries")))
+def job_measures(staff_rows: DataFrame, places: DataFrame | None = None) -> DataFrame:
+    """``(job_title, people, organisations, industries)`` for every non-null job title.
+
+    Organisations and industries are counted over ``places`` (see ``job_places``), by default the distinct
+    places of ``staff_rows``. Each measure is a count of its own: several distinct counts in
+    one aggregation would copy every row for each of them.
+    """
+    if places is None:
+        places = staff_rows.select("job_title", "org_id", "industry").distinct()
+    return (_per_job(staff_rows, "people", "person_id")
+            .join(_per_job(places, "organisations", "org_id"), "job_title")
+            .join(_per_job(places, "industries", "industry"), "job_title"))
 
 
-def combined_job_ranking(staff_rows: DataFrame, k: int = 10) -> DataFrame:
+def combined_job_ranking(staff_rows: DataFrame, k: int = 10, places: DataFrame | None = None) -> DataFrame:
     """Top ``k`` jobs by the sum of their ranks on people, organisations and industries.
 
     Every job is ranked on each measure (ties share a rank), not only the top lists, so no
     candidate is lost. Output ``(position, job_title, people, organisations, industries, rank_sum)``.
     """
-    return rank_jobs(job_measures(staff_rows), k)
+    return rank_jobs(job_measures(staff_rows, places), k)
 
 
 def rank_jobs(measures: DataFrame, k: int = 10) -> DataFrame:
@@ -203,3 +211,21 @@ def approx_job_headcounts(staff_rows: DataFrame, lg_config_k: int = 14) -> DataF
             .groupBy("job_title")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_config_k))
                  .cast("bigint").alias("approx_people")))
+
+
+def headcount_cube(people: DataFrame, memberships: DataFrame, organisations: DataFrame) -> DataFrame:
+    """``(grouped_by, country, industry, sex, people, organisations)`` for every subset of the three columns.
+
+    ``grouped_by`` names the columns of a row's subset. In those, null means unknown; the others are null.
+    People and organisations are counted apart, each from its own distinct rows: one count is then all that
+    a grouping copies rows for, and the rows of organisations are few.
+    """
+    cut = ["country", "industry", "sex"]
+    persons = people.select("person_id", F.nullif(F.lower(F.trim("sex")), F.lit("")).alias("sex"))
+    found = (_known_links(memberships.where(F.col("person_id").isNotNull()), persons)
+             .join(organisations.select("org_id", "country", "industry"), "org_id"))
+    grouped = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in cut)).alias("grouped_by")
+    measures = [found.select(*cut, key).distinct().cube(*cut).agg(grouped, F.count_distinct(key).alias(measure))
+                for key, measure in (("person_id", "people"), ("org_id", "organisations"))]
+    return measures[0].unionByName(measures[1], allowMissingColumns=True).groupBy("grouped_by", *cut).agg(
+        F.max("people").alias("people"), F.max("organisations").alias("organisations"))

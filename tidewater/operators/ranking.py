@@ -36,11 +36,3 @@ def rank_lookup(df: DataFrame, measure: str, rank_col: str, by: str | None = Non
     return histogram.select(
         *[F.col(k) for k in keys],
         (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).cast("bigint").alias(rank_col))
-
-
-def competition_rank(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
-    """Append ``rank_col``: 1 plus the number of rows with a strictly larger ``measure``.
-
-    Ties share a rank; the ranks come from ``rank_lookup`` joined back on the value.
-    """
-    return df.join(rank_lookup(df, measure, rank_col), measure)

@@ -17,6 +17,8 @@ from tidewater.session import shared_dir
 # Join strategies compared by ``hinted_joins``.
 JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash")
 
+OPEN_END = "DATE '9999-12-30'"  # stands for an end that is not known yet
+
 
 def employees_with_department(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Every employee with their department's name; null when the department is missing or unknown."""
@@ -48,6 +50,27 @@ def department_payroll(departments: DataFrame, employees: DataFrame, salaries: D
                     F.coalesce(F.col("paid"), F.lit(0)).cast("bigint").alias("total_salary")))
 
 
+def department_pay_spread(departments: DataFrame, employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """``(departmentId, departmentName, paid_employees, p10_salary, median_salary, p90_salary)`` for every department.
+
+    A quantile is the smallest salary of the department that at least that share of its salaries does not
+    exceed, so somebody gets it. Equal salaries are counted first: a very large
+    department is ordered by its different salaries and not by its people.
+    """
+    paid = (salaries.where(F.col("salary").isNotNull()).select("employeeId", "salary")
+            .join(employees.where(F.col("departmentId").isNotNull()).select("employeeId", "departmentId"), "employeeId")
+            .groupBy("departmentId", "salary").agg(F.count(F.lit(1)).alias("people")))
+    department = Window.partitionBy("departmentId")
+    placed = paid.select("departmentId", "salary", "people", F.sum("people").over(department).alias("all"),
+                         F.sum("people").over(department.orderBy("salary")).alias("up_to"))
+    spread = placed.groupBy("departmentId").agg(F.sum("people").alias("paid"), *(
+        F.min(F.when(F.col("up_to") * 100 >= F.col("all") * share, F.col("salary"))).alias(name)
+        for name, share in (("p10_salary", 10), ("median_salary", 50), ("p90_salary", 90))))
+    return departments.join(spread, "departmentId", "left").select(
+        "departmentId", "departmentName", F.coalesce("paid", F.lit(0)).cast("bigint").alias("paid_employees"),
+        "p10_salary", "median_salary", "p90_salary")
+
+
 def project_departments(projects: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Distinct ``(projectId, projectName, departmentId, departmentName)`` sharing an employee.
 
@@ -155,23 +178,28 @@ def employee_profiles(employees: DataFrame, departments: DataFrame, salaries: Da
         F.coalesce("projects", F.lit(0)).cast("bigint").alias("projects"))
 
 
+def project_spans(assignments: DataFrame) -> DataFrame:
+    """``(employeeId, projectId, first_day, last_day)``: the days somebody works on a project, each day in one span.
+
+    Overlapping assignments to one project keep only the days behind those before them. An assignment without an end lasts
+    until ``OPEN_END``. Those without an employee or with an end before their start are left out.
+    """
+    by_project = Window.partitionBy("employeeId", "projectId").orderBy("startDate")
+    return (assignments.where("employeeId IS NOT NULL AND (endDate IS NULL OR endDate >= startDate)")
+            .groupBy("employeeId", "projectId", "startDate").agg(F.max(F.coalesce("endDate", F.expr(OPEN_END))).alias("last_day"))
+            .withColumn("covered", F.max("last_day").over(by_project.rowsBetween(Window.unboundedPreceding, -1)))
+            .where("covered IS NULL OR last_day > covered")
+            .select("employeeId", "projectId", F.greatest("startDate", F.date_add("covered", 1)).alias("first_day"), "last_day"))
+
+
 def peak_project_load(assignments: DataFrame) -> DataFrame:
     """``(employeeId, peak_projects, peak_from)``: the most projects an employee had on one day, and the first such day.
 
-    An assignment without an end is still open. Overlapping assignments to one project count once:
-    each adds only the days behind those before it. What starts and stops is summed per day first,
-    so an employee has no more rows to sort than days.
+    What starts and stops is summed per day first, so an employee has no more rows to sort than days.
     """
-    by_project = Window.partitionBy("employeeId", "projectId").orderBy("startDate")
-    spans = (assignments.where("employeeId IS NOT NULL AND (endDate IS NULL OR endDate >= startDate)")
-             .groupBy("employeeId", "projectId", "startDate")
-             .agg(F.max(F.coalesce("endDate", F.lit("9999-12-30").cast("date"))).alias("endDate"))
-             .withColumn("covered", F.max("endDate").over(by_project.rowsBetween(Window.unboundedPreceding, -1)))
-             .where("covered IS NULL OR endDate > covered"))
-    first = F.greatest("startDate", F.date_add("covered", 1))
-    change = F.explode(F.array(F.struct(first.alias("day"), F.lit(1).alias("change")),
-                               F.struct(F.date_add("endDate", 1).alias("day"), F.lit(-1).alias("change")))).alias("c")
-    days = spans.select("employeeId", change).groupBy("employeeId", "c.day").agg(F.sum("c.change").alias("change"))
+    change = F.explode(F.array(F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change")),
+                               F.struct(F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("change")))).alias("c")
+    days = project_spans(assignments).select("employeeId", change).groupBy("employeeId", "c.day").agg(F.sum("c.change").alias("change"))
     load = F.sum("change").over(Window.partitionBy("employeeId").orderBy("day"))
     return (days.withColumn("load", load).groupBy("employeeId")
             .agg(F.max("load").alias("peak_projects"), F.min_by("day", F.struct(-F.col("load"), "day")).alias("peak_from")))

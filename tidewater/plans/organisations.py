@@ -69,22 +69,22 @@ def top_jobs_by_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_jobs_by_organisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten job titles found at the most organisations."""
-    return orgs.most_widespread_jobs(*_tables(spark, data_dir))
+    return orgs.top_jobs_by_organisations(orgs.job_places(*_tables(spark, data_dir)))
 
 
 def top_jobs_by_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten job titles found in the most industries."""
-    return orgs.top_jobs_by_industries(_staff(spark, data_dir))
+    return orgs.top_jobs_by_industries(orgs.job_places(*_tables(spark, data_dir)))
 
 
 def most_diverse_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The industry with the most distinct job titles."""
-    return orgs.most_diverse_industry(_staff(spark, data_dir))
+    return orgs.most_diverse_industry(orgs.job_places(*_tables(spark, data_dir)))
 
 
 def combined_job_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten job titles by summed ranks on people, organisations and industries."""
-    return orgs.combined_job_ranking(_staff(spark, data_dir))
+    return orgs.combined_job_ranking(_staff(spark, data_dir), places=orgs.job_places(*_tables(spark, data_dir)))
 
 
 def unmatched_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,11 @@ def approx_job_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orgs.approx_job_headcounts(_staff(spark, data_dir))
 
 
+def headcount_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and organisations by country, industry and sex, with all subtotals."""
+    return orgs.headcount_cube(*_tables(spark, data_dir))
+
+
 STAFF_SQL = """
 SELECT l.person_id, l.org_id, p.first_name, p.last_name, p.email, p.birth_date, p.job_title,
        o.name AS org_name, o.website, o.industry
@@ -187,3 +192,12 @@ SELECT * FROM (
     FROM (SELECT DISTINCT person_id, org_id FROM memberships) m)
 WHERE NOT (person_known AND org_known)
 """
+
+HEADCOUNT_CUBE_SQL = """
+WITH s AS (SELECT DISTINCT m.person_id, m.org_id, o.country, o.industry, nullif(lower(trim(p.sex, ' ')), '') AS sex
+           FROM memberships m JOIN people p ON p.person_id = m.person_id JOIN organisations o ON o.org_id = m.org_id)
+SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END, CASE WHEN grouping(industry) = 0 THEN 'industry' END,
+                 CASE WHEN grouping(sex) = 0 THEN 'sex' END) AS grouped_by,
+       country, industry, sex, count(DISTINCT person_id)::BIGINT AS people, count(DISTINCT org_id)::BIGINT AS organisations
+FROM s GROUP BY CUBE (country, industry, sex)
+"""

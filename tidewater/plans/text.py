@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import words
+from tidewater.operators import word_relations, words
 from tidewater.operators.partitioning import spread
 from tidewater.session import fresh_dir
 from tidewater.sources.sinks import save_table
@@ -89,6 +89,16 @@ def clean_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Raw tokens of a line: split on single spaces, trailing empty pieces dropped.
+def misspelled_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare words that are one slip away from a much more frequent word, with that word."""
+    return word_relations.misspelled_words(clean_word_counts(spark, data_dir))
+
+
+def word_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring words that occur together more often than chance explains."""
+    return word_relations.word_pairs(_lines(spark, data_dir))
+
+
 _RAW_TOKENS = """CASE WHEN {v} = '' THEN ['']
             WHEN rtrim({v}, ' ') = '' THEN []::VARCHAR[]
             ELSE string_split(rtrim({v}, ' '), ' ') END"""
@@ -165,3 +175,15 @@ SELECT file_name, (row_number() OVER (PARTITION BY file_name ORDER BY score DESC
        word, occurrences, files, score
 FROM s QUALIFY rank <= 10
 """
+
+WORD_PAIRS_SQL = f"""
+WITH w AS (SELECT {_CLEAN_WORDS.format(v='value')} AS w FROM text_lines),
+     p AS (SELECT unnest(list_zip(w[1:-2], w[2:])) AS p FROM w WHERE len(w) > 1),
+     c AS (SELECT p[1] AS a, p[2] AS b, count(*)::DOUBLE AS o FROM p GROUP BY ALL),
+     m AS (SELECT *, sum(o) OVER (PARTITION BY a) AS s, sum(o) OVER (PARTITION BY b) AS e, sum(o) OVER () AS n FROM c),
+     g AS (SELECT *, 2 * (o * ln(o * n / (s * e)) + CASE WHEN s > o THEN (s - o) * ln((s - o) * n / (s * (n - e))) ELSE 0 END
+                          + CASE WHEN e > o THEN (e - o) * ln((e - o) * n / ((n - s) * e)) ELSE 0 END
+                          + CASE WHEN n - s - e + o > 0 THEN (n - s - e + o) * ln((n - s - e + o) * n / ((n - s) * (n - e))) ELSE 0 END) AS score FROM m)
+SELECT a AS first_word, b AS second_word, o::BIGINT AS occurrences, s * e / n AS expected, score
+FROM g WHERE o >= 5 AND o > s * e / n AND score >= 10.83
+"""

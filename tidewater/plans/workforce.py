@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import workforce
+from tidewater.operators import schedule, workforce
 from tidewater.tables import read_table
 
+# Last day of projects' costs, fixed so results are reproducible.
+COSTS_UNTIL = datetime.date(2026, 6, 15)
 
 
 def employees_with_department(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +73,20 @@ def peak_project_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return workforce.peak_project_load(read_table(spark, data_dir, "project_assignments"))
 
 
+def department_pay_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median pay and its lower and upper tail for every department."""
+    return workforce.department_pay_spread(*(read_table(spark, data_dir, name) for name in ("departments", "employees", "salaries")))
+
+
+def overlapping_projects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of projects that need the same people on the same days."""
+    return schedule.overlapping_projects(read_table(spark, data_dir, "project_assignments"))
+
+
+def project_costs(spark: SparkSession, data_dir: str, as_of: datetime.date = COSTS_UNTIL) -> DataFrame:
+    """What each project cost in salaries in each year until ``as_of``."""
+    return schedule.project_costs(read_table(spark, data_dir, "project_assignments"), read_table(spark, data_dir, "salaries"), as_of)
+
 
 EMPLOYEES_WITH_DEPARTMENT_SQL = """
 SELECT e.employeeId, e.employeeName, e.departmentId, d.departmentName
@@ -144,3 +162,30 @@ WITH v AS (SELECT employeeId, projectId, startDate, coalesce(endDate, DATE '9999
 SELECT employeeId, n AS peak_projects, day AS peak_from
 FROM c QUALIFY row_number() OVER (PARTITION BY employeeId ORDER BY n DESC, day) = 1
 """
+
+DEPARTMENT_PAY_SPREAD_SQL = """
+WITH s AS (SELECT e.departmentId, s.salary, cume_dist() OVER (PARTITION BY e.departmentId ORDER BY s.salary) AS share
+           FROM salaries s JOIN employees e ON e.employeeId = s.employeeId WHERE s.salary IS NOT NULL)
+SELECT d.departmentId, d.departmentName, count(s.salary)::BIGINT AS paid_employees, min(s.salary) FILTER (share >= 0.1) AS p10_salary,
+       min(s.salary) FILTER (share >= 0.5) AS median_salary, min(s.salary) FILTER (share >= 0.9) AS p90_salary
+FROM departments d LEFT JOIN s ON s.departmentId = d.departmentId GROUP BY ALL
+"""
+
+_WORKED_DAYS = """SELECT DISTINCT employeeId, projectId, unnest(generate_series(startDate, least(coalesce(endDate, DATE '2026-06-15'), DATE '2026-06-15'), INTERVAL 1 DAY))::DATE AS day
+FROM project_assignments WHERE employeeId IS NOT NULL AND (endDate IS NULL OR endDate >= startDate)"""
+
+PROJECT_COSTS_SQL = f"""
+WITH d AS ({_WORKED_DAYS}), n AS (SELECT *, count(*) OVER (PARTITION BY employeeId, day) AS projects FROM d)
+SELECT projectId, year(day)::INT AS year, count(DISTINCT n.employeeId)::BIGINT AS employees, count(*)::BIGINT AS person_days,
+       fsum(coalesce(salary, 0) / dayofyear(make_date(year(day), 12, 31)) / projects) AS cost
+FROM n LEFT JOIN salaries s ON s.employeeId = n.employeeId GROUP BY ALL
+"""
+
+OVERLAPPING_PROJECTS_SQL = """
+WITH v AS (SELECT DISTINCT employeeId, projectId, startDate, coalesce(endDate, DATE '9999-12-30') AS endDate FROM project_assignments
+           WHERE employeeId IS NOT NULL AND (endDate IS NULL OR endDate >= startDate))
+SELECT a.projectId AS project_a, b.projectId AS project_b, count(DISTINCT a.employeeId)::BIGINT AS shared_employees,
+       min(greatest(a.startDate, b.startDate)) AS first_day, nullif(max(least(a.endDate, b.endDate)), DATE '9999-12-30') AS last_day
+FROM v a JOIN v b ON a.employeeId = b.employeeId AND a.projectId < b.projectId AND a.startDate <= b.endDate AND b.startDate <= a.endDate
+GROUP BY ALL
+"""

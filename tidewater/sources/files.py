@@ -1,4 +1,4 @@
-"""Naming files and folders on any file system that Spark can reach; contents are never read here."""
+"""Files and folders on any file system that Spark can reach: naming them, and small notes in them."""
 
 from __future__ import annotations
 
@@ -39,3 +39,25 @@ def remove(spark: SparkSession, folder: str) -> None:
     """Delete a folder with all it holds. Only for folders that the caller made in the same run."""
     files, located = _located(spark, folder)
     files.delete(located, True)
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that appears under its name only when it is complete."""
+    folder, _, name = path.rpartition("/")
+    hidden = f"{folder}/.{name}"
+    files, located = _located(spark, hidden)
+    stream = files.create(located)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    rename(spark, hidden, path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    files, located = _located(spark, path)
+    stream = files.open(located)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.sources.files import exists, remove, rename
+from tidewater.streaming.published import Publisher
 
 # Run until everything that has arrived is processed, then stop; the next start resumes.
 AVAILABLE_NOW = {"availableNow": True}
+BUCKETS = 16
 
 
 def _writer(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str | None):
@@ -30,33 +28,25 @@ def stream_append(stream: DataFrame, sink: str, checkpoint: str, trigger: dict |
             .start(sink))
 
 
-def _publisher(table: str, summary: Callable[[DataFrame], DataFrame]):
-    table = table.rstrip("/")
-    published = False
-
-    def publish(batch: DataFrame, _: int) -> None:
-        nonlocal published
-        spark, mark = batch.sparkSession, uuid.uuid4().hex[:12]
-        summary(batch).write.parquet(f"{table}.next-{mark}")
-        replaces = exists(spark, table)
-        if replaces:
-            rename(spark, table, f"{table}.before-{mark}")
-        rename(spark, f"{table}.next-{mark}", table)
-        if published:
-            remove(spark, f"{table}.before-{mark}")
-        published = True
-    return publish
-
-
-def stream_result(result: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                  name: str | None = None, summary: Callable[[DataFrame], DataFrame] = lambda df: df) -> StreamingQuery:
-    """Replace the Parquet table at ``table`` by the complete running result after every micro-batch.
-
-    ``summary`` turns the running result into what is published. Each result is written beside
-    the table and put in its place by renaming, so a plain read of ``table`` finds one whole
-    result, and a retried batch publishes the same rows again. The tables replaced are removed
-    if this query wrote them since it was started; what stood there before the start is kept
-    beside the table as ``<table>.before-<mark>``. The running state lives in the checkpoint.
+def stream_result(result: DataFrame, table: str, checkpoint: str, keys: list[str], trigger: dict | None = None,
+                  name: str | None = None, buckets: int = BUCKETS) -> StreamingQuery:
+    """Keep the whole running result, one row for each value of ``keys``, published at ``table``.
+
+    After every micro-batch the rows that it changed replace those with the same keys; only their
+    buckets are written. ``read_published`` reads the newest version and never finds a gap or half an update.
+    Take so many ``buckets`` that one holds about 100 MB; a table keeps the number it began with.
+    The running state lives in the checkpoint.
+    """
+    return (_writer(result, checkpoint, trigger, name).outputMode("update")
+            .foreachBatch(Publisher(table).update(keys, buckets)).start())
+
+
+def stream_distinct_count(seen: DataFrame, table: str, checkpoint: str, column: str, trigger: dict | None = None,
+                          name: str | None = None) -> StreamingQuery:
+    """Keep the number of distinct rows of a stream published at ``table``, as one row with ``column``.
+
+    ``seen`` holds the batch times at which each value came first and last (see ``first_seen``): where
+    they are equal the value is new, and only these are counted and added to the number so far.
     """
-    return (_writer(result, checkpoint, trigger, name).outputMode("complete")
-            .foreachBatch(_publisher(table, summary)).start())
+    return (_writer(seen.where("first_seen = last_seen"), checkpoint, trigger, name).outputMode("update")
+            .foreachBatch(Publisher(table).add(column)).start())
