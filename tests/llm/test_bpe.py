@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tidewater.llm.bpe import decode, encode, encoding
+from tidewater.llm.bpe import decode, encode, encoding, token_ids
 
 SCHEMA = "doc_id long, text string, ids string"
 
@@ -50,3 +50,12 @@ def test_an_empty_table_gives_an_empty_table(spark, ranks):
 def test_an_overlap_must_fit_its_chunk(spark, ranks):
     with pytest.raises(ValueError):
         encode(spark.createDataFrame([], SCHEMA), ranks, chunk_chars=10, overlap_chars=20)
+
+
+def test_long_runs_of_white_space_and_letters(spark, ranks):
+    for run in (" ", "\n", " \t", "\u3000"):
+        for text in (run * 25_000, "end" + run * 25_000, run * 25_000 + "x", "a\n" + run * 20_001 + "!" + run * 30_000 + "\nb"):
+            assert token_ids(text, ranks).tolist() == encoding(ranks).encode_ordinary(text)
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "z" * 1_000_000]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.decoded).decode() for r in decode(encode(df, ranks), ranks).collect()} == dict(enumerate(texts))

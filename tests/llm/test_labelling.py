@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from tidewater.llm import languages, toxicity
-from tidewater.llm.licences import TEMPLATES, best_template, bigrams, dice, licences
+from tidewater.llm.licences import TEMPLATES, best_template, bigrams, dice, licences, prepared
 from tidewater.llm.queries import document_languages
 from tidewater.llm.words import WHITE_SPACE, hashed_words, windows
 
@@ -46,7 +46,7 @@ def test_held_out_documents_are_recognised(spark, data_root):
 
 
 def test_dice_and_size_bounds():
-    known = [(name, bigrams(text)) for name, text in TEMPLATES]
+    known = prepared(TEMPLATES)
     for name, text in TEMPLATES:
         assert best_template(text.upper(), known, 0.8) == (1.0, name)
     assert dice(bigrams("a b c"), bigrams("a b d")) == 0.5

@@ -27,3 +27,20 @@ def test_stages_take_effect_and_clean_documents_stay(spark, data_root, tmp_path)
     assert kept["toxicity"] == everyone - {-3}
     assert kept["near duplicates"] == everyone - {-3, -1}
     assert kept["benchmark"] == kept["personal data"] == kept["tokens"] == everyone - {-3, -1, -4}
+
+
+def test_repeated_rows_extra_columns_and_no_rows(spark, data_root):
+    data = f"{data_root}/sf0.001"
+    text = "nine grey geese fly over the wide lake while it rains on the old town again"
+    rows = [(1, text), (1, text), (2, text), (3, None), (3, None), (4, ""), (None, "no id"), (None, "no id"), (5, "x " * 40_000)]
+    df = spark.createDataFrame([(i, t, 0, "clash", "clash", "clash") for i, t in rows], "doc_id long, text string, n_chars long, component_id string, p_toxic string, spans string")
+    docs, empty = df, df.limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs, empty = (corpus_pipeline.saved(stage(spark, d, data), "stage") for d in (docs, empty))
+        assert empty.collect() == []
+        if name != "tokens":
+            assert docs.columns == df.columns
+        if name == "near duplicates":
+            assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=str) == sorted(
+                [(1, text), (3, None), (4, ""), (None, "no id"), (None, "no id"), (5, "x " * 40_000)], key=str)
+    assert docs.count() == 6

@@ -31,6 +31,8 @@ from tidewater.llm.batches import map_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+ONE_PIECE = r"(?s).+"
+LONG_SPACE = regex.compile(r"\p{White_Space}{20000,}+")
 # A chunk's last few boundaries may split a contraction such as 're at the cut.
 UNSURE_CHARS = 8
 
@@ -41,10 +43,26 @@ def load_ranks(tokenizer_dir: str | None = None, file_name: str = RANKS_FILE) ->
         return f.read()
 
 
-@functools.lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+@functools.lru_cache(maxsize=4)
+def encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
+
+
+def token_ids(text: str, ranks: bytes) -> np.ndarray:
+    """Ids of a text of any kind.
+
+    The library's search for the end of a white-space run fails on very long ones. There the run is cut out
+    as the split pattern would: all of it at the end of a text, else all but its last character.
+    """
+    encoder, done, parts = encoding(ranks), 0, []
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoder.encode_to_numpy(text[done:run.start()], disallowed_special=()),
+                  encoding(ranks, ONE_PIECE).encode_to_numpy(text[run.start():end], disallowed_special=())]
+        done = end
+    parts.append(encoder.encode_to_numpy(text[done:], disallowed_special=()))
+    return np.concatenate(parts).astype("<u4", copy=False)
 
 
 @functools.lru_cache(maxsize=2)
@@ -104,8 +122,7 @@ def decode(df: DataFrame, ranks: bytes, id_col: str = "doc_id", ids_col: str = "
 
 def _encode_texts(df: DataFrame, id_col: str, text_col: str, shared) -> DataFrame:
     def rows(_, texts):
-        encoder = encoding(shared.value)
-        return [[encoder.encode_to_numpy(t, disallowed_special=()).astype("<u4", copy=False).tobytes() for t in texts]]
+        return [[token_ids(t, shared.value).tobytes() for t in texts]]
 
     return map_texts(df, id_col, text_col, "ids binary", rows)
 

@@ -2,6 +2,7 @@
 
 Lines and paragraphs, then stretches inside them, are compared with licence templates by the Dice
 coefficient of their word bigrams. Two sets of very different size cannot be alike, so most templates are ruled out by size.
+Some licences differ in one word only: the words that set a template apart from others must agree too.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import bisect
 import re
 from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +31,54 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met:"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met:"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
     ("CC0-1.0", "Released under CC0 1.0 Universal."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved."),
 ]
+# The GNU licences say the same under three names; so do the Creative Commons licences with their conditions.
+for _name, _title, _versions in (("GPL", "General", "2 3"), ("LGPL", "Lesser General", "2.1 3"), ("AGPL", "Affero General", "3")):
+    for _version in _versions.split():
+        _spdx = f"{_name}-{_version}" + ("" if "." in _version else ".0")
+        TEMPLATES += [(_spdx, f"This work is licensed under the GNU {_title} Public License, version {_version}."),
+                      (_spdx, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_title} "
+                              f"Public License as published by the Free Software Foundation, either version {_version} of the License, "
+                              "or (at your option) any later version.")]
+for _terms in ("", "-NonCommercial", "-ShareAlike", "-NoDerivatives", "-NonCommercial-ShareAlike", "-NonCommercial-NoDerivatives"):
+    _short = "BY" + "".join("-" + "".join(c for c in term if c.isupper()) for term in _terms.split("-")[1:])
+    for _version, _area in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES += [(f"CC-{_short}-{_version}", f"This work is licensed under a Creative Commons Attribution{_terms} {_version} {_area} License."),
+                      (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}.")]
+ALIKE = 0.5  # templates from here on could be taken for one another
 _WORD = re.compile(r"[^\W_]+")
-_PARAGRAPH = re.compile(r"(?:[^\n]*\S[^\n]*(?:\n|\Z))+")
-_LINE = re.compile(r"[^\n]*\S[^\n]*")
+
+
+@dataclass(frozen=True)
+class Template:
+    """``needed`` words set a licence apart from others with nearly the same wording; so do ``barred`` ones, which only those have."""
+
+    name: str
+    bigrams: frozenset[tuple[str, ...]]
+    needed: frozenset[str]
+    barred: frozenset[str]
+
+    def told_apart(self, words: set[str]) -> bool:
+        """Whether a text like this template is this licence. Its numbers must be the template's own."""
+        return self.needed <= words and not self.barred & words and not any(w.isdigit() and w not in self.needed for w in words)
+
+
+def prepared(templates: list[tuple[str, str]]) -> list[Template]:
+    words = [frozenset(_WORD.findall(text.lower())) for _, text in templates]
+    pairs = [bigrams(text) for _, text in templates]
+    found = []
+    for k, (name, _) in enumerate(templates):
+        near = [words[i] for i, (other, _) in enumerate(templates) if other != name and dice(pairs[k], pairs[i]) >= ALIKE]
+        needed = frozenset(w for w in words[k] if w.isdigit()).union(*(words[k] - other for other in near))
+        found.append(Template(name, pairs[k], needed, frozenset().union(*(other - words[k] for other in near))))
+    return found
 
 
 def bigrams(text: str) -> frozenset[tuple[str, ...]]:
@@ -57,26 +91,42 @@ def dice(a: frozenset, b: frozenset) -> float:
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
 
 
-def best_template(text: str, templates: list[tuple[str, frozenset]], threshold: float) -> tuple[float, str] | None:
+def best_template(text: str, templates: list[Template], threshold: float) -> tuple[float, str] | None:
     """The most alike template at or above ``threshold``; the earlier one of equals."""
-    own, best = bigrams(text), None
-    for name, wanted in templates:
-        small, large = sorted((len(own), len(wanted)))
+    own, words, best = bigrams(text), None, None
+    for template in templates:
+        small, large = sorted((len(own), len(template.bigrams)))
         if not large or 2 * small < threshold * (small + large):
             continue
-        score = dice(own, wanted)
+        score = dice(own, template.bigrams)
         if score >= threshold and (best is None or score > best[0]):
-            best = (score, name)
+            words = words or set(_WORD.findall(text.lower()))
+            if template.told_apart(words):
+                best = (score, template.name)
     return best
 
 
+def paragraphs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Spans of the lines of each paragraph. A line that is empty or only white space ends one."""
+    lines, start = [], 0
+    for line in text.split("\n"):
+        if line.strip():
+            lines.append((start, start + len(line)))
+        elif lines:
+            yield lines
+            lines = []
+        start += len(line) + 1
+    if lines:
+        yield lines
+
+
 def is_free(taken: list[tuple[int, int]], start: int, end: int) -> bool:
     """Whether a span meets none of those taken, which are in order and disjoint."""
     after = bisect.bisect_left(taken, (end,))
     return not after or taken[after - 1][1] <= start
 
 
-def stretches(text: str, templates: list[tuple[str, frozenset]], threshold: float) -> list[tuple[float, str, int, int]]:
+def stretches(text: str, templates: list[Template], threshold: float) -> list[tuple[float, str, int, int]]:
     """Stretches of words that are like a template, as (Dice coefficient, licence, start, end), in text
     order; of overlapping ones that with the most bigrams in common.
 
@@ -86,28 +136,33 @@ def stretches(text: str, templates: list[tuple[str, frozenset]], threshold: floa
     lower = [m.group().lower() for m in words]
     pairs = list(zip(lower[:-1], lower[1:], strict=True))
     users, places = defaultdict(list), [[] for _ in templates]
-    for k, (_, wanted) in enumerate(templates):
-        for pair in wanted:
+    for k, template in enumerate(templates):
+        for pair in template.bigrams:
             users[pair].append(k)
     for i, pair in enumerate(pairs):
         if pair in users:
             for k in users[pair]:
                 places[k].append(i)
     found = []
-    for k, (name, wanted) in enumerate(templates):
+    for k, template in enumerate(templates):
+        wanted = template.bigrams
         least, most = threshold * len(wanted) / (2 - threshold), (2 - threshold) * len(wanted) / threshold
         for n, first in enumerate(places[k]):
             stop = bisect.bisect_right(places[k], first + 2 * most)  # repeated bigrams count once
             if stop - n < least:
                 continue
-            own, at = set(), first
+            own, common, at, best = set(), 0, first, None
             for last in places[k][n:stop]:
-                own.update(pairs[at:last + 1])
+                for pair in pairs[at:last + 1]:
+                    if pair not in own:
+                        own.add(pair)
+                        common += pair in wanted
                 at = last + 1
-                common = len(own & wanted)
                 score = 2 * common / (len(own) + len(wanted))
-                if score >= threshold:
-                    found.append((common, score, -k, name, words[first].start(), words[last + 1].end()))
+                if score >= threshold and (best is None or (common, score) > best[:2]):
+                    best = (common, score, last)
+            if best and template.told_apart(set(lower[first:best[2] + 2])):
+                found.append((*best[:2], -k, template.name, words[first].start(), words[best[2] + 1].end()))
     kept, taken = [], []
     for _, score, _, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], -f[2], f[4])):
         if is_free(taken, start, end):
@@ -124,7 +179,7 @@ def licences(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", thre
     A paragraph that matches as a whole is reported once, else its matching lines are, and statements inside longer lines or across lines. Null and
     empty texts have none. Other columns are left out.
     """
-    known = [(name, bigrams(text)) for name, text in templates]
+    known = prepared(templates)
 
     def rows(_, texts):
         column = pa.array(texts, pa.string())
@@ -136,11 +191,11 @@ def licences(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", thre
         able = np.unique(text[near][np.isin(pairs[near], sought)])
         found = [[] for _ in texts]
         for i in able.tolist():
-            for paragraph in _PARAGRAPH.finditer(texts[i]):
-                parts = [paragraph] if best_template(paragraph.group(), known, threshold) else _LINE.finditer(texts[i], *paragraph.span())
-                for part in parts:
-                    if best := best_template(part.group(), known, threshold):
-                        found[i].append({"licence": best[1], "dice": best[0], "start": part.start(), "end": part.end()})
+            for lines in paragraphs(texts[i]):
+                paragraph = (lines[0][0], lines[-1][1])
+                for start, end in [paragraph] if best_template(texts[i][slice(*paragraph)], known, threshold) else lines:
+                    if best := best_template(texts[i][start:end], known, threshold):
+                        found[i].append({"licence": best[1], "dice": best[0], "start": start, "end": end})
             whole = [(f["start"], f["end"]) for f in found[i]]
             found[i] += [{"licence": name, "dice": score, "start": start, "end": end} for score, name, start, end in stretches(texts[i], known, threshold)
                          if is_free(whole, start, end)]
