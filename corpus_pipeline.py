@@ -1,4 +1,9 @@
-"""From raw documents to token ids: the stages in order, each written out and read by the next."""
+"""From raw documents to token ids: the stages in order, each written out and read by the next.
+
+Stages decide by document id: rows with the same id stay or go together, but rows with the same id and text,
+as a repeated delivery brings, become one where near-duplicates go. Rows without an id cannot be told apart, so they stay.
+Null and empty texts are clean. Extra columns are kept until the last stage, whatever their names.
+"""
 
 from __future__ import annotations
 
@@ -26,8 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of those that near-duplicates connect."""
-    return without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep one document, that with the smallest id, of those that near-duplicates connect, and one row of it."""
+    kept = without(docs, near_duplicates(docs).where("doc_id <> component_id"))
+    # Only rows whose id comes again are shuffled with their texts.
+    again = saved(docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated")
+    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
