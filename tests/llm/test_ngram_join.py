@@ -55,6 +55,7 @@ def corpus(rng, families=12, size=9):
 @pytest.mark.parametrize("chunk", [400, 3])
 def test_components_equal_brute_force(spark, monkeypatch, chunk):
     monkeypatch.setattr(ngram_join, "CHUNK", chunk)
+    monkeypatch.setattr(ngram_join, "FREQUENT", 64 if chunk == 400 else 2)
     rows = corpus(random.Random(chunk), 12, 20)
     df = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA).repartition(3)
     assert sorted(map(tuple, near_duplicates(df).collect())) == brute(rows)

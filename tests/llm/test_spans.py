@@ -93,6 +93,13 @@ def test_trigram_queries_never_rule_out_a_match():
     assert sum(able[0]) < len(texts)
 
 
+def test_repeated_beginnings_of_a_token_take_linear_time():
+    rule = next(r for r in RULES if r.kind == "web_token")
+    token = "eyJ" + "a" * 9 + ".eyJ" + "b" * 9 + ".c"  # made up for the test
+    text = "eyJ" * 300_000 + " " + token
+    assert [m.group() for m in rule.compiled().finditer(text)] == [token]
+
+
 def test_secrets_equal_the_patterns_and_odd_rows(spark):
     texts = [None, "", 'é Token = "abcdef" token=abc', "AKIA" + "Q" * 16 + " AKIAQ", "x" + "0a" * 12 + " 0a0a", "0" * 50_000]
     df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] * 2, SCHEMA)

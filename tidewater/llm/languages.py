@@ -79,13 +79,15 @@ def _letters(texts: pa.Array) -> _Letters:
                     begin - text - 1, last - text, _script_table()[padded[begin]])
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 8_000) -> Model:
-    """Learn trigram frequencies from at most about ``max_rows`` rows, chosen by a hash of the text.
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", max_rows: int = 8_000,
+          id_col: str = "doc_id") -> Model:
+    """Learn trigram frequencies from at most about ``max_rows`` rows, chosen by a hash of the id, so the
+    copies of a frequent text are not all chosen together.
 
-    Rows without text or language are not used.
+    Rows without id, text or language are not used.
     """
-    usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sample = sampled(usable, "text", max_rows)
+    usable = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.col(id_col).alias("id")).dropna()
+    sample = sampled(usable, "id", max_rows)
 
     def count(batches):
         totals: dict[str, tuple[np.ndarray, np.ndarray]] = {}
@@ -105,7 +107,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
     fields = "lang string, buckets binary, counts binary, scripts binary"
     counts: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     # The sample is bounded, and so are the trigrams seen in it, however many tasks count them.
-    for lang, buckets, number, scripts in sample.repartition(4, "text").mapInArrow(count, fields).collect():
+    for lang, buckets, number, scripts in sample.repartition(4, "id").select("lang", "text").mapInArrow(count, fields).collect():
         total, written = counts.setdefault(lang, (np.zeros(BUCKETS, np.int64), np.zeros(len(SCRIPTS) + 1, np.int64)))
         total[np.frombuffer(buckets, np.uint16)] += np.frombuffer(number, np.int32)
         written += np.frombuffer(scripts, np.int64)

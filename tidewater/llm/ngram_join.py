@@ -1,7 +1,8 @@
 """Near-duplicate documents: an exact Jaccard join of word n-gram sets.
 
 1. N-grams are hashed, and counted over all documents. They travel packed: one binary value for each
-   block of documents and range of hashes.
+   block of documents and range of hashes. Of one that many documents of a block have, only the count
+   travels, so no task meets all occurrences of a very common n-gram.
 2. In the global order, rare n-grams come first. Similar documents share an n-gram among the first
    fifth or so of either set, so a document with that many n-grams of its own has no partner.
 3. Documents that are left and share such an n-gram form a cluster. Each cluster is joined with a
@@ -25,10 +26,15 @@ from tidewater.llm.words import hashed_words, windows
 BLOCK_DOCS = 4_096  # 12 bits number the documents of a block, 52 bits are left for a hash
 CHUNK = 400
 SALTS = 64
+FREQUENT = 64  # documents of a block; an n-gram that more have is counted there, and only its count travels
 
 
 def _packed(df: DataFrame, n: int, ranges: int) -> DataFrame:
-    """``(part, block, keys, ids, sizes)``: n-grams by range of hashes, and one row on the block's documents."""
+    """``(part, block, keys, counts, ids, sizes, held)``: n-grams by range of hashes, and one row on the block's documents.
+
+    ``counts`` has n-grams that are frequent in the block, each with its number of documents less one where
+    ``keys`` have the document; ``held`` are their occurrences, which stay with the block.
+    """
     def run(batches):
         done = 0
         for batch in batches:
@@ -39,19 +45,33 @@ def _packed(df: DataFrame, n: int, ranges: int) -> DataFrame:
                 own = own[np.append(True, own[1:] != own[:-1])] if len(own) else own
                 sizes = np.bincount((own >> np.uint64(52)).astype(np.int64), minlength=piece.num_rows)
                 keys = np.sort(own << np.uint64(12) | own >> np.uint64(52))
-                part = ((keys >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64)
-                cuts = np.searchsorted(part, np.arange(ranges + 1))
-                filled = np.flatnonzero(np.diff(cuts))
+                heads, times = _runs(keys >> np.uint64(12))
+                frequent = times > FREQUENT
+                counts = keys[heads[frequent]] >> np.uint64(12) << np.uint64(12) | (times[frequent] - 1).astype(np.uint64)
+                often = np.repeat(frequent, times)
+                keys, held = keys[~often], keys[often]
+                cuts, count_cuts = (np.searchsorted(((k >> np.uint64(40)) * np.uint64(ranges) >> np.uint64(24)).astype(np.int64), np.arange(ranges + 1))
+                                    for k in (keys, counts))
+                filled = np.flatnonzero(np.diff(cuts) + np.diff(count_cuts))
                 ids = piece.column(0).to_numpy()
                 block, done = TaskContext.get().partitionId() << 32 | done, done + 1
                 # Columns of bytes: the leading ones hardly change and compress well.
                 packed = [keys[cuts[i]:cuts[i + 1]].view(np.uint8).reshape(-1, 8).T.tobytes() for i in filled]
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array([*filled.tolist(), block % ranges], pa.int32()), "block": pa.array([block] * (len(filled) + 1), pa.int64()),
-                    "keys": pa.array([*packed, None], pa.binary()), "ids": pa.array([None] * len(filled) + [ids.tobytes()], pa.binary()),
-                    "sizes": pa.array([None] * len(filled) + [sizes.astype(np.int64).tobytes()], pa.binary())})
+                    "keys": pa.array([*packed, None], pa.binary()), "counts": pa.array([*(counts[count_cuts[i]:count_cuts[i + 1]].tobytes() for i in filled), None], pa.binary()),
+                    **{name: pa.array([None] * len(filled) + [value.tobytes()], pa.binary()) for name, value in (("ids", ids), ("sizes", sizes.astype(np.int64)), ("held", held))}})
+
+    return df.mapInArrow(run, f"part int, {_BLOCK_ROWS}")
+
 
-    return df.mapInArrow(run, "part int, block bigint, keys binary, ids binary, sizes binary")
+_BLOCK_ROWS = "block bigint, keys binary, counts binary, ids binary, sizes binary, held binary"
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(ordered) else np.zeros(0, np.int64)
+    return heads, np.diff(np.append(heads, len(ordered)))
 
 
 def _unpacked(value: bytes) -> np.ndarray:
@@ -61,25 +81,27 @@ def _unpacked(value: bytes) -> np.ndarray:
 def _shared(packed: DataFrame) -> DataFrame:
     """Of each range, the n-grams that several documents have, with a level that grows with their number."""
     def run(table: pa.Table) -> pa.Table:
-        blocks, values = table["block"].to_pylist(), table["keys"].to_pylist()
+        blocks, values, counts = (table[c].to_pylist() for c in ("block", "keys", "counts"))
         at = [i for i, v in enumerate(values) if v is not None]
-        keys = [_unpacked(values[i]) for i in at]
-        levels = [None] * len(values)
+        keys, frequent = [_unpacked(values[i]) for i in at], [np.frombuffer(counts[i], np.uint64) for i in at]
+        levels, count_levels = [None] * len(values), [None] * len(values)
         if at:
-            hashes = np.concatenate(keys) >> np.uint64(12)
+            everything = np.concatenate([*keys, *frequent])
+            hashes, times = everything >> np.uint64(12), np.ones(len(everything), np.int64)
+            single = sum(map(len, keys))
+            times[single:] += (everything[single:] & np.uint64(BLOCK_DOCS - 1)).astype(np.int64)
             order = np.argsort(hashes, kind="stable")
-            ordered = hashes[order]
-            heads = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-            counts = np.diff(np.append(heads, len(ordered)))
+            heads, lengths = _runs(hashes[order])
             count = np.empty(len(hashes), np.int64)
-            count[order] = np.repeat(counts, counts)
+            count[order] = np.repeat(np.add.reduceat(times[order], heads), lengths) if len(heads) else 0
             level = np.minimum(4 * np.log2(count), 255).astype(np.uint8)
-            for i, k, v in zip(at, keys, np.split(level, np.cumsum([len(k) for k in keys])[:-1]), strict=True):
-                values[i], levels[i] = k[v > 0].tobytes(), v[v > 0].tobytes()
-        return pa.table({"block": pa.array(blocks, pa.int64()), "keys": pa.array(values, pa.binary()), "levels": pa.array(levels, pa.binary()),
-                         "ids": table["ids"], "sizes": table["sizes"]})
+            parts = np.split(level, np.cumsum([len(k) for k in (*keys, *frequent)])[:-1])
+            for i, k, v, known in zip(at, keys, parts[:len(at)], parts[len(at):], strict=True):
+                values[i], levels[i], count_levels[i] = k[v > 0].tobytes(), v[v > 0].tobytes(), known.tobytes()
+        return pa.table({"block": pa.array(blocks, pa.int64()), "keys": pa.array(values, pa.binary()), "counts": table["counts"], "ids": table["ids"],
+                         "sizes": table["sizes"], "held": table["held"], "levels": pa.array(levels, pa.binary()), "count_levels": pa.array(count_levels, pa.binary())})
 
-    return packed.groupBy("part").applyInArrow(run, "block bigint, keys binary, levels binary, ids binary, sizes binary")
+    return packed.groupBy("part").applyInArrow(run, f"{_BLOCK_ROWS}, levels binary, count_levels binary")
 
 
 def _by_document(shared: DataFrame, percent: int) -> DataFrame:
@@ -88,9 +110,16 @@ def _by_document(shared: DataFrame, percent: int) -> DataFrame:
     def run(table: pa.Table) -> pa.Table:
         about = next(i for i, v in enumerate(table["ids"].to_pylist()) if v is not None)
         ids, sizes = (np.frombuffer(table[c][about].as_py(), np.int64) for c in ("ids", "sizes"))
-        rows = [(k, v) for k, v in zip(table["keys"].to_pylist(), table["levels"].to_pylist(), strict=True) if k]
-        keys = np.frombuffer(b"".join(k for k, _ in rows), np.uint64)
-        level = np.frombuffer(b"".join(v for _, v in rows), np.uint8).astype(np.uint64)
+        def joined(column: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(v for v in table[column].to_pylist() if v), kind)
+
+        keys, level, held = joined("keys", np.uint64), joined("levels", np.uint8), joined("held", np.uint64)
+        if len(held):
+            counted = joined("counts", np.uint64) >> np.uint64(12)
+            order = np.argsort(counted)
+            at = order[np.searchsorted(counted[order], held >> np.uint64(12))]
+            keys, level = np.concatenate([keys, held]), np.concatenate([level, joined("count_levels", np.uint8)[at]])
+        level = level.astype(np.uint64)
         doc = (keys & np.uint64(BLOCK_DOCS - 1)).astype(np.int64)
         grams = (np.uint64(255) - level) << np.uint64(52) | keys >> np.uint64(12)
         order = np.lexsort((grams, doc))
@@ -127,15 +156,20 @@ def _clusters(texts: DataFrame) -> DataFrame:
     return components(ties.unionByName(found.where("gram is null").select("a", "b")))
 
 
+def _with_cluster(rows: DataFrame, id_col: str, cluster_col: str, clusters: DataFrame) -> DataFrame:
+    """``rows`` joined with a table of clusters. Rows of a large cluster are dealt over ``SALTS`` keys."""
+    salted = clusters.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(id_col), F.lit(SALTS)).cast("int")).join(salted, [cluster_col, "salt"], "left").drop("salt")
+
+
 def _chunk_counts(clusters: DataFrame) -> DataFrame:
     """``(id, cluster, chunks)``: into how many chunks each text's cluster is cut.
 
-    The counts meet the ids alone, before the n-grams are there. Ids of a large cluster are dealt over ``SALTS`` keys.
+    The counts meet the ids alone, before the n-grams are there.
     """
     large = clusters.groupBy("root").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("chunks")).where("chunks > 1")
-    salted = large.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return (clusters.withColumn("salt", F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")).join(salted, ["root", "salt"], "left")
-            .select(F.col("node").alias("id"), F.col("root").alias("cluster"), F.coalesce("chunks", F.lit(1)).alias("chunks")))
+    return _with_cluster(clusters, "node", "root", large).select(
+        F.col("node").alias("id"), F.col("root").alias("cluster"), F.coalesce("chunks", F.lit(1)).alias("chunks"))
 
 
 _JOINED = "id bigint, root bigint"
@@ -173,10 +207,11 @@ def _similar(texts: DataFrame, percent: int) -> DataFrame:
     large = members.where("chunks > 1")
     tied = within.join(large.select("id", "cluster"), "id").where("root = cluster").select("id")
     loose = large.join(tied, "id", "left_anti")
-    loose = loose.join(loose.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("groups")), "cluster")
+    groups = saved(loose.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("groups")), "groups")
+    loose = _with_cluster(loose, "id", "cluster", groups)
     probes = loose.select("id", "size", "grams", "cluster", F.lit(True).alias("probe"), F.pmod(F.xxhash64("id"), F.col("groups")).cast("int").alias("group"),
                           F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    others = large.join(loose.select("cluster", "groups").distinct(), "cluster").select(
+    others = _with_cluster(large, "id", "cluster", groups).where("groups IS NOT NULL").select(
         "id", "size", "grams", "cluster", F.lit(False).alias("probe"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"),
         F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk"))
     across = (probes.unionByName(others).groupBy("cluster", "chunk", "group")

@@ -46,7 +46,7 @@ RULES = [
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", plain=False),
     Rule("code_host", r"gh[oprsu]_[A-Za-z0-9]{36,}", plain=False),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}", plain=False),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", plain=False),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", plain=False),
 ]
 MOST_STRINGS = 64
 
