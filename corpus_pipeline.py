@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import bpe, pii
-from tidewater.llm.components import saved
 from tidewater.llm.decontamination import contaminated, enough
 from tidewater.llm.ngram_join import near_duplicates
 from tidewater.llm.queries import with_toxicity
+from tidewater.operators.graphs import saved
 from tidewater.session import fresh_dir
 from tidewater.tables import read_table
 

@@ -50,7 +50,7 @@ def teacher_key_stages(classes: DataFrame, bands=KEY_STAGES) -> DataFrame:
 def class_sizes(classes: DataFrame) -> DataFrame:
     """``(yearNum, classNum, class_size)`` per class; 0 for an empty or null array."""
     return classes.select("yearNum", "classNum",
-                          F.coalesce(F.size("students"), F.lit(0)).cast("int").alias("class_size"))
+                          F.when(F.col("students").isNull(), 0).otherwise(F.size("students")).cast("int").alias("class_size"))
 
 
 def first_student(classes: DataFrame) -> DataFrame:
