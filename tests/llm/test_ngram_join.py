@@ -6,8 +6,8 @@ import re
 import pytest
 
 from tidewater.llm import ngram_join
-from tidewater.llm.components import components
 from tidewater.llm.ngram_join import near_duplicates
+from tidewater.operators.graphs import components
 
 SCHEMA = "doc_id long, text string, component_id string"
 
