@@ -5,6 +5,9 @@ Tiles of neighbouring vectors are compared with one another. The product over th
 dimensions, plus the product of the norms of what is left, bounds the cosine: most pairs fall there,
 and the others dimension group by dimension group. Pairs of tiles that lie too far apart are not
 compared at all.
+
+Neighbouring tiles form a block, and a task compares one block with another. So a vector is sent once
+for each block that has something near it, not once for each tile.
 """
 
 from __future__ import annotations
@@ -14,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.prefix_tree import Groups
 from tidewater.operators.graphs import components, saved
 
 TILE = 4_096
+BLOCK_BYTES = 32 << 20  # vectors of a block; a task holds two blocks
+CELLS_A_CORE = 3
 MOST_LEAVES = 1_024
 SAMPLE = 20_000
 STEPS = (16, 32)  # leading dimensions after which pairs are given up
@@ -52,30 +56,31 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, turn: np.ndarray, threshold: float):
-    """Yield (i, j) arrays of the pairs of rows of ``a`` and ``b`` with a cosine at or above ``threshold``."""
-    steps = [s for s in STEPS if s < a.shape[1]]
-    turned = [x @ turn for x in (a, b)]
+def with_bounds(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Unit vectors, and for each step the turned dimensions it adds with the norm of what is left."""
+    turned, steps = vectors @ turn, [s for s in STEPS if s < vectors.shape[1]]
+    return vectors, [np.column_stack([turned[:, low:high], np.sqrt((turned[:, high:] ** 2).sum(axis=1))]).astype(np.float32)
+                     for low, high in zip([0, *steps], steps)]
 
-    def leading(x: np.ndarray, low: int, high: int) -> np.ndarray:
-        return np.column_stack([x[:, low:high], np.sqrt(np.maximum((x[:, high:] ** 2).sum(axis=1), 0))]).astype(np.float32)
 
-    bounds = [[leading(x, low, high) for low, high in zip([0, *steps], steps)] for x in turned]
+def linked_pairs(first: tuple, second: tuple, threshold: float):
+    """Yield (i, j) arrays of the pairs of rows with a cosine at or above ``threshold``; both sides come from ``with_bounds``."""
+    (a, left), (b, right) = first, second
     for start in range(0, len(a), STRIPE):
         part = slice(start, start + STRIPE)
-        if not steps:
+        if not left:
             i, j = np.nonzero(a[part] @ b.T >= threshold)
             yield i + start, j
             continue
-        bound = bounds[0][0][part] @ bounds[1][0].T
+        bound = left[0][part] @ right[0].T
         i, j = np.nonzero(bound >= threshold - SLACK)
         if len(i) > bound.size // 20:  # many alike: plain products are quicker than lists of pairs
             i, j = np.nonzero(a[part] @ b.T >= threshold)
             yield i + start, j
             continue
-        so_far = bound[i, j] - bounds[0][0][part][i, -1] * bounds[1][0][j, -1]
-        for left, right in zip(bounds[0][1:], bounds[1][1:], strict=True):
-            products = left[part][i] * right[j]
+        so_far = bound[i, j] - left[0][part][i, -1] * right[0][j, -1]
+        for more, others in zip(left[1:], right[1:], strict=True):
+            products = more[part][i] * others[j]
             so_far = so_far + products[:, :-1].sum(axis=1)
             stays = so_far + products[:, -1] >= threshold - SLACK
             i, j, so_far = i[stays], j[stays], so_far[stays]
@@ -83,95 +88,134 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, turn: np.ndarray, threshold: floa
         yield i[exact] + start, j[exact]
 
 
+def joined(group: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``group`` (each row's group, named by its smallest row) once the rows ``i`` and ``j`` are connected pair by pair."""
+    while (apart := group[i] != group[j]).any():
+        i, j = i[apart], j[apart]
+        one, other = group[i], group[j]
+        np.minimum.at(group, np.maximum(one, other), np.minimum(one, other))
+        while (group[group] != group).any():
+            group = group[group]
+    return group
+
+
 def _matrix(column) -> np.ndarray:
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
     return values.flatten().to_numpy(zero_copy_only=False).reshape(len(values), -1)
 
 
-def _tiles(texts: DataFrame, axes: Axes, size: int) -> tuple[DataFrame, DataFrame]:
-    """Vectors packed into tiles of about ``TILE``, and the pairs of tiles to compare."""
+class Grid:
+    """How leaves are cut into tiles, tiles are put into blocks, and which leaves lie near one another.
+
+    ``leaves`` has a row for each leaf: its number, its vectors' number, and the corners of the box that
+    holds them. There are at most ``MOST_LEAVES``, however many vectors there are.
+    """
+
+    def __init__(self, leaves: np.ndarray, gap: float, vector_bytes: int, cores: int):
+        known = leaves[:, 0].astype(int)
+        self.tiles = np.zeros(known.max(initial=0) + 1, int)
+        self.tiles[known] = -(-leaves[:, 1].astype(int) // TILE)
+        self.first = np.cumsum(self.tiles) - self.tiles
+        total = int(self.tiles.sum())
+        side = max(total * TILE * vector_bytes // BLOCK_BYTES, int(np.sqrt(2 * CELLS_A_CORE * cores))) + 1
+        self.block_tiles = -(-total // side)
+        self.near = np.zeros((len(self.tiles),) * 2, bool)
+        low, high = np.split(leaves[:, 2:], 2, axis=1)
+        for i, leaf in enumerate(known):
+            apart = np.maximum(np.maximum(low[i] - high, low - high[i]), 0)
+            self.near[leaf, known] = (apart ** 2).sum(axis=1) <= gap
+
+    def tile_of(self, leaf: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Vectors of a leaf are dealt over its tiles by a mix of their ids' bits."""
+        mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+        return self.first[leaf] + (mixed % self.tiles[leaf].astype(np.uint64)).astype(int)
+
+    def blocks_near(self, leaf: int) -> np.ndarray:
+        """The blocks that hold a tile of a leaf near ``leaf``."""
+        others = np.flatnonzero(self.near[leaf])
+        ends = (self.first[others] + self.tiles[others] - 1) // self.block_tiles
+        return np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(self.first[others] // self.block_tiles, ends, strict=True)]))
+
+
+def _tiles(texts: DataFrame, axes: Axes, gap: float) -> tuple[DataFrame, Grid]:
+    """``(tile, leaf, block, others, ids, copies, vectors)``: vectors packed into tiles of about ``TILE``, with the blocks to meet."""
     near = min(8, len(axes.turn))
 
-    def place(batches):
+    def corners(batches):
         for batch in batches:
-            turned = unit(_matrix(batch.column(2))) @ axes.turn
-            rest = np.sqrt(np.maximum((turned[:, near:] ** 2).sum(axis=1), 0))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(axes.leaf_of(turned), pa.int32()),
-                                              pa.array(list(np.column_stack([turned[:, :near], rest])), pa.list_(pa.float64()))],
-                                             names=["id", "copies", "vector", "leaf", "place"])
-
-    placed = texts.select("id", "copies", "vector").mapInArrow(
-        place, "id bigint, copies bigint, vector array<double>, leaf int, place array<double>")
-    corners = [f(F.col("place")[k]).alias(f"{name}{k}") for name, f in (("low", F.min), ("high", F.max)) for k in range(near + 1)]
-    leaves = placed.groupBy("leaf").agg(F.count("*").alias("n"), *corners).orderBy("leaf").collect()
-    # Lists of leaves stay below MOST_LEAVES, however many vectors there are.
-    box = np.array([r[2:] for r in leaves]).reshape(len(leaves), 2, near + 1)
-    pairs = []
-    for i in range(len(leaves)):
-        gap = np.maximum(np.maximum(box[i, 0] - box[i:, 1], box[i:, 0] - box[i, 1]), 0)
-        pairs += [(int(leaves[i].leaf), int(leaves[i + j].leaf)) for j in np.flatnonzero((gap ** 2).sum(axis=1) <= size)]
+            turned = unit(_matrix(batch.column(0))) @ axes.turn
+            place = np.column_stack([turned[:, :near], np.sqrt((turned[:, near:] ** 2).sum(axis=1))])
+            leaf = axes.leaf_of(turned)
+            found = np.unique(leaf)
+            yield pa.RecordBatch.from_pydict({
+                "leaf": pa.array(found, pa.int32()), "n": pa.array([int((leaf == k).sum()) for k in found], pa.int64()),
+                "low": pa.array([place[leaf == k].min(axis=0) for k in found], pa.list_(pa.float64())),
+                "high": pa.array([place[leaf == k].max(axis=0) for k in found], pa.list_(pa.float64()))})
+
+    boxes = texts.select("vector").mapInArrow(corners, "leaf int, n bigint, low array<double>, high array<double>")
+    ends = [f(F.col(name)[k]).alias(f"{name}{k}") for name, f in (("low", F.min), ("high", F.max)) for k in range(near + 1)]
+    leaves = boxes.groupBy("leaf").agg(F.sum("n"), *ends).collect()
+    grid = Grid(np.array(leaves, np.float64).reshape(len(leaves), 2 * near + 4), gap, 8 * len(axes.turn),
+                texts.sparkSession.sparkContext.defaultParallelism)
+
+    def deal(batches):
+        for batch in batches:
+            leaf = axes.leaf_of(unit(_matrix(batch.column(2))) @ axes.turn)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf, pa.int32()), pa.array(grid.tile_of(leaf, batch.column(0).to_numpy()), pa.int32())],
+                                             names=["id", "copies", "vector", "leaf", "tile"])
 
     def pack(table: pa.Table) -> pa.Table:
-        order = np.argsort(table["id"].to_numpy())
-        return pa.table({"leaf": table["leaf"][:1], "chunk": table["chunk"][:1], "ids": pa.array([table["id"].to_numpy()[order].tobytes()], pa.binary()),
-                         "copies": pa.array([table["copies"].to_numpy()[order].tobytes()], pa.binary()),
-                         "vectors": pa.array([_matrix(table["vector"])[order].tobytes()], pa.binary())})
-
-    spark = texts.sparkSession
-    chunks = spark.createDataFrame([(int(r.leaf), -(-int(r.n) // TILE)) for r in leaves], "leaf int, chunks int")
-    tiles = (placed.select("id", "copies", "vector", "leaf").join(chunks, "leaf")
-             .select("id", "copies", "vector", "leaf", F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk"))
-             .groupBy("leaf", "chunk").applyInArrow(pack, "leaf int, chunk int, ids binary, copies binary, vectors binary"))
-    each = chunks.select("leaf", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    tile_pairs = (spark.createDataFrame(pairs, "a int, b int")
-                  .join(each.select(F.col("leaf").alias("a"), F.col("chunk").alias("chunk_a")), "a")
-                  .join(each.select(F.col("leaf").alias("b"), F.col("chunk").alias("chunk_b")), "b")
-                  .where("a < b or chunk_a <= chunk_b"))
-    return tiles, tile_pairs
+        order, leaf, tile = np.argsort(table["id"].to_numpy()), table["leaf"][0].as_py(), table["tile"][0].as_py()
+        return pa.table({"tile": table["tile"][:1], "leaf": table["leaf"][:1], "block": pa.array([tile // grid.block_tiles], pa.int32()),
+                         "others": pa.array([grid.blocks_near(leaf)], pa.list_(pa.int32())),
+                         **{name: pa.array([values[order].tobytes()], pa.binary()) for name, values in (
+                             ("ids", table["id"].to_numpy()), ("copies", table["copies"].to_numpy()), ("vectors", _matrix(table["vector"])))}})
+
+    dealt = texts.select("id", "copies", "vector").mapInArrow(deal, "id bigint, copies bigint, vector array<double>, leaf int, tile int")
+    return dealt.groupBy("tile").applyInArrow(
+        pack, "tile int, leaf int, block int, others array<int>, ids binary, copies binary, vectors binary"), grid
 
 
 def _links(texts: DataFrame, dims: int, threshold: float) -> DataFrame:
-    """``(id, n, root)``: for every linked vector, links by pair of tiles, and whom they connect it with."""
+    """``(id, n, root)``: for every linked vector, links by pair of blocks, and whom they connect it with."""
     count = texts.count()
     steps = 1_000_000
     sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(steps)) < int(steps * min(1.0, SAMPLE / max(count, 1)))).select("vector")
     found = _matrix(sample.toArrow()["vector"])
     axes = Axes(unit(found) if found.size else np.zeros((0, dims)), min(MOST_LEAVES, -(-count // TILE)))
-    tiles, pairs = _tiles(texts, axes, 2 - 2 * threshold + SLACK)
-    tiles = saved(tiles, "tiles")
+    tiles, grid = _tiles(texts, axes, 2 - 2 * threshold + SLACK)
 
     def compare(table: pa.Table) -> pa.Table:
-        sides = sorted(zip(*(table[c].to_pylist() for c in ("second", "ids", "copies", "vectors")), strict=True), key=lambda s: s[0])
-        ids, copies = ([np.frombuffer(s[k], np.int64) for s in sides] for k in (1, 2))
-        vectors = [unit(np.frombuffer(s[3], np.float64).reshape(-1, dims)) for s in sides]
-        same, n = len(sides) == 1, len(ids[0])
-        shift = 0 if same else n
-        links, groups = np.zeros(sum(map(len, ids)), np.int64), Groups(sum(map(len, ids)))
-        for i, j in linked_pairs(vectors[0], vectors[-1], axes.turn, threshold):
-            if same:
-                i, j = i[i != j], j[i != j]
-            else:
-                np.add.at(links, j + shift, copies[0][i])
-            np.add.at(links, i, copies[-1][j])
-            for part in np.split(np.arange(len(i)), np.flatnonzero(np.diff(i)) + 1) if len(i) else ():
-                groups.join(int(i[part[0]]), j[part] + shift)
+        leaf, block = table["leaf"].to_numpy(), table["block"].to_numpy()
+        ids, copies = ([np.frombuffer(v.as_buffer(), np.int64) for v in table[c]] for c in ("ids", "copies"))
+        sides = [with_bounds(unit(np.frombuffer(v.as_buffer(), np.float64).reshape(-1, dims)), axes.turn) for v in table["vectors"]]
+        start = np.cumsum([0, *map(len, ids)])
+        links, group = np.zeros(start[-1], np.int64), np.arange(start[-1])
+        one_block = table["a"][0] == table["b"][0]
+        for s, t in ((s, t) for s in range(len(sides)) for t in range(s, len(sides))):
+            if not grid.near[leaf[s], leaf[t]] or (block[s] == block[t] and not one_block):
+                continue
+            for i, j in linked_pairs(sides[s], sides[t], threshold):
+                if s == t:
+                    i, j = i[i != j], j[i != j]
+                else:
+                    np.add.at(links, j + start[t], copies[s][i])
+                np.add.at(links, i + start[s], copies[t][j])
+                group = joined(group, i + start[s], j + start[t])
         every, hit = np.concatenate(ids), np.flatnonzero(links)
         # A group stands under one of its members; which one does not matter.
-        return pa.table({"id": every[hit], "n": links[hit], "root": every[groups.of[hit]]})
+        return pa.table({"id": every[hit], "n": links[hit], "root": every[group[hit]]})
 
-    key = ["a", "chunk_a", "b", "chunk_b"]
-    content = ["ids", "copies", "vectors"]
-    first = pairs.join(tiles, (F.col("a") == F.col("leaf")) & (F.col("chunk_a") == F.col("chunk")))
-    second = pairs.where("a <> b or chunk_a <> chunk_b").join(tiles, (F.col("b") == F.col("leaf")) & (F.col("chunk_b") == F.col("chunk")))
-    sides = first.select(*key, F.lit(False).alias("second"), *content).unionByName(second.select(*key, F.lit(True).alias("second"), *content))
-    return sides.groupBy(*key).applyInArrow(compare, "id bigint, n bigint, root bigint")
+    cells = saved(tiles, "tiles").withColumn("other", F.explode("others")).select(
+        F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"), "leaf", "block", "ids", "copies", "vectors")
+    return cells.groupBy("a", "b").applyInArrow(compare, "id bigint, n bigint, root bigint")
 
 
 def near_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95) -> DataFrame:
     """``(id_col, n_links, component_id, kept)`` for every row of ``df`` with an id.
 
     ``n_links`` counts the other vectors with a cosine (in double precision) of ``threshold`` or more,
-    copies included; ``component_id`` is the smallest id reachable over such links, and ``kept`` tells
+    copies included, also one delivered again under the same id; ``component_id`` is the smallest id reachable over such links, and ``kept`` tells
     the row that has it. Vectors that are null, empty or zero, or hold null or non-finite components,
     have no links; nor have vectors of different length with each other. Ids are whole numbers. Other
     columns are left out.
