@@ -58,7 +58,7 @@ def email_list(staff_rows: DataFrame) -> DataFrame:
     return rewritten_emails(staff_rows).select(F.col("new_email").alias("email"))
 
 
-def _known_links(memberships: DataFrame, people: DataFrame) -> DataFrame:
+def known_links(memberships: DataFrame, people: DataFrame) -> DataFrame:
     """Distinct links to an organisation with the columns of their person."""
     links = memberships.where(F.col("org_id").isNotNull()).select("person_id", "org_id")
     return links.repartition("person_id").distinct().join(people, "person_id")
@@ -66,7 +66,7 @@ def _known_links(memberships: DataFrame, people: DataFrame) -> DataFrame:
 
 def listed_people(people: DataFrame, memberships: DataFrame, organisations: DataFrame) -> DataFrame:
     """``organisation_headcount`` straight from the links, counted before they meet organisations."""
-    counts = (_known_links(memberships, people.select("person_id")).groupBy("org_id")
+    counts = (known_links(memberships, people.select("person_id")).groupBy("org_id")
               .agg(F.count(F.lit(1)).alias("people")))
     return counts.join(organisations.select("org_id"), "org_id", "left_semi")
 
@@ -78,7 +78,7 @@ def job_places(people: DataFrame, memberships: DataFrame, organisations: DataFra
     The job rankings by organisations and industries take these rows as well as those of ``staff``.
     """
     holders = people.where(F.col("job_title").isNotNull()).select("person_id", "job_title")
-    jobs = _known_links(memberships, holders).select("job_title", "org_id").distinct()
+    jobs = known_links(memberships, holders).select("job_title", "org_id").distinct()
     return jobs.join(organisations.select("org_id", "industry"), "org_id").select("job_title", "org_id", "industry")
 
 
@@ -222,7 +222,7 @@ def headcount_cube(people: DataFrame, memberships: DataFrame, organisations: Dat
     """
     cut = ["country", "industry", "sex"]
     persons = people.select("person_id", F.nullif(F.lower(F.trim("sex")), F.lit("")).alias("sex"))
-    found = (_known_links(memberships.where(F.col("person_id").isNotNull()), persons)
+    found = (known_links(memberships.where(F.col("person_id").isNotNull()), persons)
              .join(organisations.select("org_id", "country", "industry"), "org_id"))
     grouped = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in cut)).alias("grouped_by")
     measures = [found.select(*cut, key).distinct().cube(*cut).agg(grouped, F.count_distinct(key).alias(measure))

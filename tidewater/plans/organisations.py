@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import organisations as orgs
+from tidewater.operators.acquaintance import organisation_distances as distances
 from tidewater.tables import read_table
 
 
@@ -102,6 +103,12 @@ def headcount_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return orgs.headcount_cube(*_tables(spark, data_dir))
 
 
+def organisation_distances(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """How many introductions lead from one organisation (the one with most people) to each other one, and over whom."""
+    people, memberships, organisations = _tables(spark, data_dir)
+    return distances(orgs.known_links(memberships, people.select("person_id")), organisations, start)
+
+
 STAFF_SQL = """
 SELECT l.person_id, l.org_id, p.first_name, p.last_name, p.email, p.birth_date, p.job_title,
        o.name AS org_name, o.website, o.industry
@@ -201,3 +208,17 @@ SELECT concat_ws(',', CASE WHEN grouping(country) = 0 THEN 'country' END, CASE W
        country, industry, sex, count(DISTINCT person_id)::BIGINT AS people, count(DISTINCT org_id)::BIGINT AS organisations
 FROM s GROUP BY CUBE (country, industry, sex)
 """
+
+ORGANISATION_DISTANCES_SQL = f"""
+WITH RECURSIVE l AS MATERIALIZED (SELECT DISTINCT person_id, org_id FROM ({STAFF_SQL})),
+     e AS MATERIALIZED (SELECT DISTINCT a.org_id AS a, b.org_id AS b FROM l a JOIN l b USING (person_id)),
+     s AS (SELECT 0 AS steps, list(org_id) AS latest, list(org_id) AS found
+           FROM (SELECT org_id FROM l GROUP BY org_id ORDER BY count(*) DESC, org_id LIMIT 1)
+           UNION ALL
+           SELECT steps + 1, more, found || more
+           FROM (SELECT s.steps, s.found, list(DISTINCT e.b) AS more FROM s JOIN e ON list_contains(s.latest, e.a) AND NOT list_contains(s.found, e.b)
+                 GROUP BY s.steps, s.found)),
+     d AS (SELECT steps, unnest(latest) AS org_id FROM s)
+SELECT o.org_id, d.steps, (SELECT min(e.a) FROM e JOIN d p ON p.org_id = e.a WHERE e.b = o.org_id AND p.steps = d.steps - 1) AS previous_org_id
+FROM (SELECT DISTINCT org_id FROM organisations WHERE org_id IS NOT NULL) o LEFT JOIN d ON d.org_id = o.org_id
+"""
