@@ -3,6 +3,8 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.llm import languages, toxicity
@@ -85,7 +87,6 @@ def test_a_chain_learns_what_an_earlier_category_tells(spark):
 
 
 def test_word_windows_equal_plain_python():
-    import pyarrow as pa
     rng = random.Random(8)
     texts = ["".join(rng.choice("aBé \t\n") for _ in range(rng.randrange(60))) for _ in range(300)]
     hashes, text = windows(hashed_words(pa.array(["skipped", *texts]).slice(1), WHITE_SPACE), 3)
@@ -97,3 +98,18 @@ def test_word_windows_equal_plain_python():
         assert len(own) == len(sets)
         assert not sets or {seen.setdefault(s, None) for s in sets} is not None
     assert all(a <= b for a, b in pairwise(text.tolist()))
+
+
+def test_scores_do_not_depend_on_neighbours_repeats_or_length(spark):
+    rng = random.Random(9)
+    labelled = [(i, " ".join(rng.choice("stone river cloud tree".split()) for _ in range(9)) + " grumble" * (i % 2), i % 2) for i in range(200)]
+    chain = toxicity.train(spark.createDataFrame(labelled, "doc_id long, text string, rude int"), ["rude"])
+    texts = ["grumble stone river", "stone river cloud", None, "", "  \n", "stone river " * 100_000 + "grumble"]
+    df = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)] * 2, "doc_id long, text string, p_rude string")
+    got = sorted(map(tuple, toxicity.score(df, chain).collect()))
+    assert got[::2] == got[1::2] and len(got) == 12
+    alone = [float(chain.probabilities(pa.array([t or ""]))[0, 0]) for t in texts]
+    assert [p for _, p in got[::2]] == pytest.approx(alone)
+    assert alone[0] > 0.5 > alone[1] and alone[2] == alone[3] == alone[4]
+    # The one rude word is the last of a very long text, and still counts.
+    assert alone[5] > float(chain.probabilities(pa.array(["stone river " * 100_000]))[0, 0])

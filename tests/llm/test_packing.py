@@ -38,3 +38,12 @@ def test_packed_rows_hold_every_token_once(spark):
             pieces.setdefault(doc, []).append((start, ids[a:b]))
     assert {d: sum((p for _, p in sorted(found)), []) for d, found in pieces.items()} == {d: ids for d, ids in texts.items() if ids}
     assert pack(df.limit(0)).collect() == []
+
+
+def test_repeated_rows_and_null_ids_are_packed_each_time(spark):
+    data = [(1, [5, 6, 7]), (1, [5, 6, 7]), (None, [8] * 40), (None, [9])]
+    df = spark.createDataFrame([(i, np.array(ids, "<u4").tobytes()) for i, ids in data], "doc_id long, ids binary")
+    rows = pack(df.coalesce(1), row_tokens=32).collect()
+    tokens = sorted((str(doc), np.frombuffer(row.ids, "<u4")[a:b].tolist()) for row in rows
+                    for doc, a, b in zip(row.segment_ids, row.cumulative_lengths, row.cumulative_lengths[1:]))
+    assert tokens == [("1", [5, 6, 7])] * 2 + [("None", [8] * 8), ("None", [8] * 32), ("None", [9])]

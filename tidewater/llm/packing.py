@@ -79,7 +79,8 @@ def pack(df: DataFrame, id_col: str = "doc_id", ids_col: str = "ids", row_tokens
       in that text, which put cut texts together again.
 
     Tokens are packed in blocks of about ``block_tokens`` as they are read, without a shuffle; the last
-    rows of a block may be less full. Texts without tokens appear in no row. Other columns are left out.
+    rows of a block may be less full. Texts without tokens appear in no row. Repeated rows are packed each
+    time they come, and those with a null id under null. Other columns are left out.
     """
     id_type = df.schema[id_col].dataType.simpleString()
 

@@ -86,7 +86,7 @@ def _fit(hashes, text, label, known, max_words) -> WordModel:
 def score(df: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, p_<category>...)`` for every row of ``df``; a null text counts as an empty one.
 
-    Other columns are left out.
+    Whole texts are read, however long, and rows that come again get the same values again. Other columns are left out.
     """
     def rows(_, texts):
         return list(chain.probabilities(pa.array(texts, pa.string())).T)
