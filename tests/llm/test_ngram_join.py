@@ -55,12 +55,28 @@ def corpus(rng, families=12, size=9):
 @pytest.mark.parametrize("chunk", [400, 3])
 def test_components_equal_brute_force(spark, monkeypatch, chunk):
     monkeypatch.setattr(ngram_join, "CHUNK", chunk)
+    monkeypatch.setattr(ngram_join, "CELL", 4 * chunk)
     monkeypatch.setattr(ngram_join, "FREQUENT", 64 if chunk == 400 else 2)
     rows = corpus(random.Random(chunk), 12, 20)
     df = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA).repartition(3)
     assert sorted(map(tuple, near_duplicates(df).collect())) == brute(rows)
 
 
+@pytest.mark.parametrize(("cell", "cell_bytes"), [(1_600, 16 << 20), (7, 16 << 20), (1_600, 9_000)])
+def test_texts_put_together_from_shared_passages(spark, monkeypatch, cell, cell_bytes):
+    """They make one large cluster in which hardly any two texts are near-duplicates."""
+    for name, value in (("CHUNK", 10), ("CELL", cell), ("CELL_BYTES", cell_bytes)):
+        monkeypatch.setattr(ngram_join, name, value)
+    rng = random.Random(5)
+    passages = [" ".join(f"p{p}w{w}" for w in range(20)) for p in range(12)]
+    rows = [(i, " ".join(rng.sample(passages, 6))) for i in range(90)]
+    rows += [(i + 200, rows[i][1] + " and a new end") for i in range(0, 90, 9)]
+    df = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)
+    found = sorted(map(tuple, near_duplicates(df).collect()))
+    assert found == brute(rows)
+    assert len({r[2] for r in found}) > 60
+
+
 def test_repeated_and_missing_rows(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (5, "a b c d e f"), (None, "a b c d e f"), (7, None)]
     df = spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)

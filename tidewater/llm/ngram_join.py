@@ -7,7 +7,8 @@
    fifth or so of either set, so a document with that many n-grams of its own has no partner.
 3. Documents that are left and share such an n-gram form a cluster. Each cluster is joined with a
    prefix tree. A large one is cut into chunks, each joined together with the cluster's first
-   document; the few documents not tied to that one are then compared with all chunks.
+   document. The documents not tied to that one are then compared with the whole cluster, in a grid of
+   larger cells: a document travels once for each cell on the other side.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tidewater.operators.graphs import components, saved
 
 BLOCK_DOCS = 4_096  # 12 bits number the documents of a block, 52 bits are left for a hash
 CHUNK = 400
+CELL, CELL_BYTES = 1_600, 16 << 20  # documents, and bytes of their n-grams, on either side where loose documents meet the others
 SALTS = 64
 FREQUENT = 64  # documents of a block; an n-gram that more have is counted there, and only its count travels
 
@@ -172,6 +174,11 @@ def _chunk_counts(clusters: DataFrame) -> DataFrame:
         F.col("node").alias("id"), F.col("root").alias("cluster"), F.coalesce("chunks", F.lit(1)).alias("chunks"))
 
 
+def _cells(members: DataFrame, name: str) -> DataFrame:
+    """``(cluster, name)``: into how many parts a side of the cluster's grid is cut."""
+    return members.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / CELL, 8 * F.sum("size") / CELL_BYTES)).cast("int").alias(name))
+
+
 _JOINED = "id bigint, root bigint"
 
 
@@ -207,14 +214,15 @@ def _similar(texts: DataFrame, percent: int) -> DataFrame:
     large = members.where("chunks > 1")
     tied = within.join(large.select("id", "cluster"), "id").where("root = cluster").select("id")
     loose = large.join(tied, "id", "left_anti")
-    groups = saved(loose.groupBy("cluster").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("groups")), "groups")
-    loose = _with_cluster(loose, "id", "cluster", groups)
-    probes = loose.select("id", "size", "grams", "cluster", F.lit(True).alias("probe"), F.pmod(F.xxhash64("id"), F.col("groups")).cast("int").alias("group"),
-                          F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
-    others = _with_cluster(large, "id", "cluster", groups).where("groups IS NOT NULL").select(
-        "id", "size", "grams", "cluster", F.lit(False).alias("probe"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group"),
-        F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int").alias("chunk"))
-    across = (probes.unionByName(others).groupBy("cluster", "chunk", "group")
+    grid = saved(_cells(loose, "rows").join(_cells(large, "columns"), "cluster"), "grid")
+
+    def side(rows: DataFrame, probe: bool, own: str, other: str) -> DataFrame:
+        """Each document in its own part of one side, and in all parts of the other."""
+        return _with_cluster(rows, "id", "cluster", grid).where(F.col(own).isNotNull()).select(
+            "id", "size", "grams", "cluster", F.lit(probe).alias("probe"), F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own[:-1]),
+            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[:-1]))
+
+    across = (side(loose, True, "rows", "columns").unionByName(side(large, False, "columns", "rows")).groupBy("cluster", "row", "column")
               .applyInArrow(lambda t: _join(t, percent), _JOINED).distinct())
     return within.unionByName(across).select(F.col("id").alias("a"), F.col("root").alias("b"))
 
