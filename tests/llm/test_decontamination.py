@@ -64,6 +64,28 @@ def test_items_that_share_a_passage_stand_under_one(spark):
     assert enough(contaminated(df, benchmark)).select("doc_id").distinct().count() == 31
 
 
+def test_an_item_made_of_shared_passages_is_found_as_a_whole(spark):
+    a, b = "every lamp along the quiet harbour road was lit", "before the last ferry came in from the islands"
+    items = [f"{a} {b}", f"{a} while nobody in the whole town was awake to see it", f"they had all gone home to sleep {b}"]
+    got = {(r.doc_id, r.item_id) for r in enough(found(spark, [f"once {a} {b} they say", f"{b} and then {a}", a], items)).collect()}
+    assert got == {(0, 0), (1, 0)}
+
+
+def test_passages_of_several_items_together_make_an_item(spark):
+    a, b, c = "one grey heron stood beside our small wooden boat", "when seven loud geese flew over that frozen lake", "so nobody heard how this thin ice began cracking"
+    items = [f"{a} {b} {c}", f"{a} {b}", f"{b} {c}", f"{a} today", f"{b} today", f"{c} today"]
+    rows = found(spark, [f"{a} x {b} y {c}"], items)
+    got = {(r.item_id, r.n_items, r.n_words) for r in enough(rows).collect()}
+    assert {(0, 1, 27), (1, 1, 18), (2, 1, 18)} <= got
+
+
+def test_questions_that_differ_in_their_numbers_are_all_found(spark):
+    items = ["Tom has 3 apples and buys 3 pears for his aunt", "Max has 4 apples and buys 5 pears for his aunt", "Eve has 6 apples and buys 7 pears for his aunt"]
+    df, benchmark = (spark.createDataFrame(list(enumerate(t)), f"{n} long, text string") for t, n in ((items, "doc_id"), (items, "item_id")))
+    rows = enough(contaminated(df, benchmark)).select("doc_id", "passage").join(passage_items(benchmark), "passage")
+    assert {(r.doc_id, r.item_id) for r in rows.collect()} == {(d, i) for d in range(3) for i in range(3)}
+
+
 def test_one_value_for_two_does_not_hide_a_copy(spark):
     items = ["Tom has 3 apples and buys 3 pears for his aunt",
              "The old ship left the port at dawn with forty men. The new captain kept her course until the storm."]
