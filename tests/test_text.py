@@ -139,3 +139,11 @@ def test_top_words_do_not_depend_on_partitioning(spark):
     first = rows(words.top_words(words.word_count_clean(df), 5))
     for parts in (1, 4, 9):
         assert rows(words.top_words(words.word_count_clean(df.repartition(parts)), 5)) == first
+
+
+def test_word_pairs_are_counted_once(spark):
+    from tidewater.operators.word_relations import word_pairs
+    lines = spark.createDataFrame([("new york is big",)] * 6 + [("a big new day",)] * 6, "value string")
+    found = word_pairs(lines)
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()  # the lines are not read again
+    assert ("new", "york", 6) in {(r.first_word, r.second_word, r.occurrences) for r in found.collect()}

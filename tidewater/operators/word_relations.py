@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import WHITESPACE_RUN, clean_text
+from tidewater.operators.graphs import saved
 
 LEAST_LETTERS = 4
 
@@ -45,6 +46,7 @@ def word_pairs(lines: DataFrame, value: str = "value", least: int = 5, least_sco
     words = lines.select(F.array_remove(F.split(clean_text(F.col(value)), WHITESPACE_RUN), "").alias("w")).where(F.size("w") > 1)
     pair = F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second"))).alias("p")
     counts = words.select(pair).groupBy(F.col("p.first").alias("first_word"), F.col("p.second").alias("second_word")).agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = saved(counts, "word_pairs")  # read four times below
     firsts = counts.groupBy("first_word").agg(F.sum("occurrences").alias("starts"))
     seconds = counts.groupBy("second_word").agg(F.sum("occurrences").alias("ends"))
     total = counts.agg(F.sum("occurrences")).scalar()
