@@ -121,3 +121,9 @@ def test_links_are_counted_in_each_task_before_organisations_meet(spark, small):
         lines = plan.splitlines()
         shuffles = [i for i, line in enumerate(lines) if keys in line and "Exchange" in line]
         assert any("HashAggregate" in lines[i + 1] for i in shuffles)
+
+
+def test_headcount_cube_copies_no_person_for_each_subset(spark, small):
+    plan = physical_plan(organisations.headcount_cube(spark, small))
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("person_id" in line for line in expanded)

@@ -9,7 +9,9 @@ each task counts its own links first, so no task gets all people of one organisa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.web import email_domain, swap_email_domain, website_domain
@@ -217,15 +219,24 @@ def headcount_cube(people: DataFrame, memberships: DataFrame, organisations: Dat
     """``(grouped_by, country, industry, sex, people, organisations)`` for every subset of the three columns.
 
     ``grouped_by`` names the columns of a row's subset. In those, null means unknown; the others are null.
-    People and organisations are counted apart, each from its own distinct rows: one count is then all that
-    a grouping copies rows for, and the rows of organisations are few.
+    The links of a person meet once and give the groups that the person is in, so counting people
+    needs memory for the groups only. Organisations are few, so their rows are simply copied for each subset.
     """
     cut = ["country", "industry", "sex"]
     persons = people.select("person_id", F.nullif(F.lower(F.trim("sex")), F.lit("")).alias("sex"))
     found = (known_links(memberships.where(F.col("person_id").isNotNull()), persons)
              .join(organisations.select("org_id", "country", "industry"), "org_id"))
+    subsets = [s for n in range(len(cut) + 1) for s in combinations(cut, n)]
+
+    def kept(subset: tuple[str, ...]) -> Column:
+        """The person's places with only the columns of ``subset``, each once."""
+        return F.array_distinct(F.transform("places", lambda place: F.struct(
+            F.lit(",".join(subset)).alias("grouped_by"), *(F.when(F.lit(c in subset), place[c]).alias(c) for c in cut))))
+
+    each = (found.groupBy("person_id").agg(F.collect_set(F.struct(*cut)).alias("places"))
+            .select(F.inline(F.concat(*(kept(s) for s in subsets)))))
+    by_people = each.groupBy("grouped_by", *cut).agg(F.count(F.lit(1)).alias("people"))
     grouped = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in cut)).alias("grouped_by")
-    measures = [found.select(*cut, key).distinct().cube(*cut).agg(grouped, F.count_distinct(key).alias(measure))
-                for key, measure in (("person_id", "people"), ("org_id", "organisations"))]
-    return measures[0].unionByName(measures[1], allowMissingColumns=True).groupBy("grouped_by", *cut).agg(
+    by_organisations = found.select(*cut, "org_id").distinct().cube(*cut).agg(grouped, F.count_distinct("org_id").alias("organisations"))
+    return by_people.unionByName(by_organisations, allowMissingColumns=True).groupBy("grouped_by", *cut).agg(
         F.max("people").alias("people"), F.max("organisations").alias("organisations"))
