@@ -89,6 +89,20 @@ def test_files_landing_while_running_are_read_once(spark, tmp_path):
     assert got == sorted([(i, i, f"n{i}") for i in range(4)] * 2 + [(4, 4, "n4")])
 
 
+def test_many_small_files_do_not_take_a_task_each(spark, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    tracker, sink = spark.sparkContext.statusTracker(), str(tmp_path / "sink")
+    for start in range(2):
+        for i in range(150):
+            _write_json(source, f"f{start}{i:03}.json", [{"id": i, "favNumber": start, "name": "n"}])
+        query = jobs.fav_records_feed(spark, str(source), sink, str(tmp_path / "cp"))
+        query.awaitTermination()
+        stages = [s for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
+        assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= 100
+    assert spark.read.parquet(sink).count() == 300
+
+
 def test_published_counts_follow_every_start(spark, tmp_path):
     source = tmp_path / "incoming"
     source.mkdir()
